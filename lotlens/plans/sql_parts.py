@@ -12,8 +12,9 @@ from lotlens.sources.tables import LISTING_COLUMNS
 DEC_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 WS = r"[\s\x0b\x85\p{Z}]"
 CITY_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-CITY_STRICT_RE = f"[{CITY_LETTERS}' \\-]{{1,50}}"
-CITY_PERMISSIVE_RE = f"[{CITY_LETTERS}0-9\\s\\x0b'\\-,.]{{1,100}}"
+# Apostrophes are doubled: these patterns sit inside SQL string literals.
+CITY_STRICT_RE = f"[{CITY_LETTERS}'' \\-]{{1,50}}"
+CITY_PERMISSIVE_RE = f"[{CITY_LETTERS}0-9\\s\\x0b''\\-,.]{{1,100}}"
 MEASUREMENT_MAKE_RE = r"[0-9]+(\.[0-9]+)? in"
 
 
