@@ -47,8 +47,9 @@ class CleaningProfile:
     """Settings of one cleaning pass.
 
     required / missing: fields that must be present, and what counts as missing:
-        ``null`` (null, and the text NaN for numeric fields), ``blank`` (also empty
-        or white space only), ``literal`` (also the word NULL in any case).
+        ``null`` (null), ``blank`` (also empty or white space only), ``literal``
+        (also the word NULL in any case); with nan_missing, the text NaN in a
+        numeric field is missing too.
     positive_features: horsepower and displacement must read as decimals above 0.
     price_parser / price_cap: ``money`` strips $, commas and white space; ``money_trimmed``
         strips $ and commas and trims; ``digits`` keeps digits and dots; ``plain`` reads
@@ -64,6 +65,7 @@ class CleaningProfile:
     name: str
     required: tuple[str, ...] = CORE_FOUR
     missing: str = "null"
+    nan_missing: bool = True
     positive_features: bool = True
     price_parser: str = "money"
     price_cap: float | None = 1_000_000.0
@@ -80,11 +82,11 @@ class CleaningProfile:
         return replace(self, **changes)
 
 
-def field_missing(c: str, mode: str) -> Column:
+def field_missing(c: str, mode: str, nan_missing: bool = True) -> Column:
     """Whether a raw field is missing under a missing-value rule."""
     col = F.col(c)
     missing = col.isNull()
-    if c in NUMERIC_FIELDS:
+    if nan_missing and c in NUMERIC_FIELDS:
         missing = missing | (F.upper(strip_outer_space(col)) == F.lit("NAN"))
     if mode in ("blank", "literal"):
         missing = missing | is_blank(col)
@@ -137,7 +139,7 @@ def rules(profile: CleaningProfile) -> list[tuple[str, Column]]:
     """The profile's checks, in order, each a (reason, passes) pair; null counts as failing."""
     out: list[tuple[str, Column]] = []
     if profile.required:
-        present = reduce(lambda a, b: a & b, [~field_missing(c, profile.missing) for c in profile.required])
+        present = reduce(lambda a, b: a & b, [~field_missing(c, profile.missing, profile.nan_missing) for c in profile.required])
         out.append(("missing", present))
     if profile.positive_features:
         out.append(("feature", (read_decimal("horsepower") > 0) & (read_decimal("engine_displacement") > 0)))

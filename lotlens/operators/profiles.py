@@ -35,6 +35,7 @@ PRICE_BAND_RDD = CleaningProfile(
 )
 PRICE_BAND_MR = CleaningProfile(
     "price_band.mapreduce_cluster", required=CORE_FOUR + ("city", "description"), missing="literal",
+    nan_missing=False,
     positive_features=False, year_mode="truncate", reject_measurement_make=False,
     city_mode="strict", trim_city=True, days_mode="unsigned", days_missing=0,
 )
