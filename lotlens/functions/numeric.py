@@ -22,24 +22,30 @@ def scaled_units(c: Column | str, places: int = 2) -> Column:
     return F.round(_col(c) * F.lit(10 ** places)).cast("decimal(20,0)")
 
 
-def mean_from_units(total: Column, n: Column, places: int = 2) -> Column:
-    """Round ``total / n`` half away from zero to whole units, then scale back.
+def mean_from_units(total: Column, n: Column, places: int = 2, out_places: int | None = None) -> Column:
+    """Round ``total / n`` half away from zero to ``out_places`` decimals.
 
-    ``total`` is a sum of :func:`scaled_units`; ``n`` the number of summed values.
+    ``total`` is a sum of :func:`scaled_units` at ``places``; ``n`` the number of
+    summed values.  Averaging at more places than are reported (``places=6``,
+    ``out_places=2``) serves means of unrounded means.
     """
-    twice_n = n.cast("decimal(20,0)") * F.lit(2)
-    magnitude = F.call_function("div", F.abs(total) * F.lit(2) + n.cast("decimal(20,0)"), twice_n)
+    out_places = places if out_places is None else out_places
+    factor = 10 ** (places - out_places)
+    n_dec = n.cast("decimal(20,0)")
+    twice_n = n_dec * F.lit(2 * factor)
+    magnitude = F.call_function("div", F.abs(total) * F.lit(2) + n_dec * F.lit(factor), twice_n)
     signed = F.when(total < 0, -magnitude).otherwise(magnitude)
-    return F.when(n > 0, signed.cast("double") / F.lit(float(10 ** places)))
+    return F.when(n > 0, signed.cast("double") / F.lit(float(10 ** out_places)))
 
 
-def half_up_mean(c: Column | str, places: int = 2) -> Column:
-    """Aggregate: the mean of a column rounded half up to ``places`` decimals.
+def half_up_mean(c: Column | str, places: int = 2, out_places: int | None = None) -> Column:
+    """Aggregate: the mean of a column rounded half up to ``out_places`` (default ``places``) decimals.
 
-    Nulls are skipped; an all-null group gives null.
+    Values are summed exactly in units of ``10**-places``; nulls are skipped and an
+    all-null group gives null.
     """
     units = scaled_units(c, places)
-    return mean_from_units(F.sum(units), F.count(units), places)
+    return mean_from_units(F.sum(units), F.count(units), places, out_places)
 
 
 def format_number(c: Column | str) -> Column:
