@@ -169,8 +169,8 @@ def first_failure(profile: CleaningProfile) -> Column:
     return F.coalesce(*[F.when(~ok, F.lit(reason)) for reason, ok in rules(profile)], F.lit(None).cast("string"))
 
 
-def typed_columns(profile: CleaningProfile, columns: list[str]) -> list[Column]:
-    """The typed projection of a cleaned row."""
+def typed_columns(profile: CleaningProfile, columns: list[str], carry: tuple[str, ...] = ()) -> list[Column]:
+    """The typed projection of a cleaned row; ``carry`` columns pass through unchanged."""
     out = [
         digits_id("listing_id").alias("listing_id"),
         key_value("make_name", profile.trim_keys).alias("make_name"),
@@ -188,12 +188,16 @@ def typed_columns(profile: CleaningProfile, columns: list[str]) -> list[Column]:
             out.append(coerce_int(c, "truncate").alias(c))
     if "source_file" in columns:
         out.append(F.col("source_file"))
+    out.extend(F.col(c) for c in carry)
     return out
 
 
-def clean(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
-    """Kept rows of a raw listing table, typed; each input copy stays a row."""
-    return raw.filter(keep_condition(profile)).select(*typed_columns(profile, raw.columns))
+def clean(raw: DataFrame, profile: CleaningProfile, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Kept rows of a raw listing table, typed; each input copy stays a row.
+
+    ``carry`` names extra columns (such as a file key) kept as they are.
+    """
+    return raw.filter(keep_condition(profile)).select(*typed_columns(profile, raw.columns, carry))
 
 
 def rejected(raw: DataFrame, profile: CleaningProfile, keep: tuple[str, ...] = ("listing_id", "source_file")) -> DataFrame:
