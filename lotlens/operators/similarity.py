@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.numeric import half_up_mean, scaled_units
+from lotlens.functions.numeric import half_up_mean, mean_from_units, scaled_units
 
 ANCHORS = ("first_name", "either")
 
@@ -47,6 +47,32 @@ def model_features(typed: DataFrame, model: str = "model_name", rounded: bool =
     )
 
 
+def feature_sums(typed: DataFrame, model: str = "model_name") -> DataFrame:
+    """Mergeable per-model sums: counts, sums in hundredths and top horsepower.
+
+    These are the state of an incrementally maintained feature table; the
+    means follow from :func:`features_from_sums`.
+    """
+    return typed.groupBy(model).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(scaled_units("horsepower")).alias("hp_units"), F.count("horsepower").alias("hp_n"),
+        F.sum(scaled_units("engine_displacement")).alias("ed_units"), F.count("engine_displacement").alias("ed_n"),
+        F.sum(scaled_units("price")).alias("price_units"), F.count("price").alias("price_n"),
+        F.max("horsepower").alias("max_hp"),
+    )
+
+
+def features_from_sums(sums: DataFrame, model: str = "model_name") -> DataFrame:
+    """Rounded per-model means from :func:`feature_sums`, in the layout of :func:`model_features`."""
+    return sums.select(
+        model, "n",
+        mean_from_units(F.col("hp_units"), F.col("hp_n")).alias("avg_hp"),
+        mean_from_units(F.col("ed_units"), F.col("ed_n")).alias("avg_ed"),
+        mean_from_units(F.col("price_units"), F.col("price_n")).alias("avg_price"),
+        "max_hp", "price_units",
+    )
+
+
 def _within(delta_hp: Column, delta_ed: Column, hp: Column, ed: Column, tol: float) -> Column:
     return (F.abs(delta_hp) / hp <= F.lit(tol)) & (F.abs(delta_ed) / ed <= F.lit(tol))
 
@@ -88,18 +114,3 @@ def similar_pairs(features: DataFrame, tol: float = 0.10, anchor: str = "first_n
         test = from_a | _within(d_hp, d_ed, F.col("b_hp"), F.col("b_ed"), tol)
     cond = (a["cell_h"] == b["cell_h"]) & (a["cell_e"] == b["cell_e"]) & (F.col("a_m") < F.col("b_m")) & test
     return a.join(b, cond, "inner").select(F.col("a_m").alias("src"), F.col("b_m").alias("dst"))
-
-
-def all_pairs_reference(features: DataFrame, tol: float = 0.10, anchor: str = "first_name",
-                        model: str = "model_name", hp: str = "avg_hp", ed: str = "avg_ed") -> DataFrame:
-    """The same pairs by testing every pair (a nested-loop join): for checking the grid join on small inputs."""
-    p = features.select(F.col(model).alias("m"), F.col(hp).alias("hp"), F.col(ed).alias("ed")) \
-        .filter((F.col("hp") > 0) & (F.col("ed") > 0))
-    a = p.select(F.col("m").alias("a_m"), F.col("hp").alias("a_hp"), F.col("ed").alias("a_ed"))
-    b = p.select(F.col("m").alias("b_m"), F.col("hp").alias("b_hp"), F.col("ed").alias("b_ed"))
-    d_hp = F.col("a_hp") - F.col("b_hp")
-    d_ed = F.col("a_ed") - F.col("b_ed")
-    test = _within(d_hp, d_ed, F.col("a_hp"), F.col("a_ed"), tol)
-    if anchor == "either":
-        test = test | _within(d_hp, d_ed, F.col("b_hp"), F.col("b_ed"), tol)
-    return a.join(b, (F.col("a_m") < F.col("b_m")) & test).select(F.col("a_m").alias("src"), F.col("b_m").alias("dst"))

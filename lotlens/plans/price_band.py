@@ -45,23 +45,30 @@ def banded(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
                         "daysonmarket", "description")
 
 
-def price_band_report(raw: DataFrame, profile: CleaningProfile = P.PRICE_BAND, tokenizer: str = "nonword",
-                      order: str = "alpha", keep_wordless: bool = False, k: int = 3) -> DataFrame:
-    """One row per (city, year, price_band): num_auto, avg_days_on_market, top words."""
-    rows = banded(raw, profile)
+def per_word_counts(rows: DataFrame, tokenizer: str = "nonword") -> DataFrame:
+    """Counts per (city, year, price_band, word), with one null-word row per group for row statistics.
+
+    Each row contributes its words plus a marker element, so a single
+    aggregation gives the row count and summed days (marker rows) and the word
+    counts.  The result is also the state a streaming version keeps.
+    """
     marker = F.array(F.lit(None).cast("string"))
     exploded = rows.select(
         *KEYS, "daysonmarket",
         F.explode(F.concat(marker, tokens(F.col("description"), tokenizer))).alias("word"),
     )
-    per_word = exploded.groupBy(*KEYS, "word").agg(
+    return exploded.groupBy(*KEYS, "word").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("word").isNull(), scaled_units("daysonmarket"))).alias("_days_units"),
-        F.count(F.when(F.col("word").isNull(), F.col("daysonmarket"))).alias("_days_n"),
+        F.sum(F.when(F.col("word").isNull(), scaled_units("daysonmarket"))).alias("days_units"),
+        F.count(F.when(F.col("word").isNull(), F.col("daysonmarket"))).alias("days_n"),
     )
+
+
+def assemble_report(per_word: DataFrame, order: str = "alpha", keep_wordless: bool = False, k: int = 3) -> DataFrame:
+    """The report from :func:`per_word_counts`: statistics joined to the top ``k`` words."""
     stats = per_word.filter(F.col("word").isNull()).select(
         *KEYS, F.col("n").alias("num_auto"),
-        mean_from_units(F.col("_days_units"), F.col("_days_n")).alias("avg_days_on_market"),
+        mean_from_units(F.col("days_units"), F.col("days_n")).alias("avg_days_on_market"),
     )
     counts = per_word.filter(F.col("word").isNotNull()).select(*KEYS, "word", "n")
     top = top_words(counts, KEYS, k=k, order=order)
@@ -72,6 +79,12 @@ def price_band_report(raw: DataFrame, profile: CleaningProfile = P.PRICE_BAND, t
     return stats.join(top, list(KEYS), "inner").select(*KEYS, "num_auto", "avg_days_on_market", "top3_words")
 
 
+def price_band_report(raw: DataFrame, profile: CleaningProfile = P.PRICE_BAND, tokenizer: str = "nonword",
+                      order: str = "alpha", keep_wordless: bool = False, k: int = 3) -> DataFrame:
+    """One row per (city, year, price_band): num_auto, avg_days_on_market, top words."""
+    return assemble_report(per_word_counts(banded(raw, profile), tokenizer), order, keep_wordless, k)
+
+
 def price_band_lines(report: DataFrame) -> DataFrame:
     """Rows as ``{city} | {year} | {band} | num={n} | avg_days={avg} | top3=['w', …]``."""
     line = F.concat_ws(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlens.operators.graph import connected_components
-from lotlens.operators.similarity import all_pairs_reference, model_features, similar_pairs
+from lotlens.operators.similarity import model_features, similar_pairs
 from lotlens.plans import similar_models as M
 from tests.oracle import assert_same_rows
 
@@ -48,6 +48,19 @@ def small_features(spark):
     return model_features(df, rounded=True)
 
 
+def all_pairs_reference(features, tol, anchor):
+    """Brute force: test every pair of models (a nested-loop join), for small inputs only."""
+    p = features.select(F.col("model_name").alias("m"), "avg_hp", "avg_ed") \
+        .filter((F.col("avg_hp") > 0) & (F.col("avg_ed") > 0))
+    a = p.select(F.col("m").alias("a_m"), F.col("avg_hp").alias("a_hp"), F.col("avg_ed").alias("a_ed"))
+    b = p.select(F.col("m").alias("b_m"), F.col("avg_hp").alias("b_hp"), F.col("avg_ed").alias("b_ed"))
+    d_hp, d_ed = F.abs(F.col("a_hp") - F.col("b_hp")), F.abs(F.col("a_ed") - F.col("b_ed"))
+    test = (d_hp / F.col("a_hp") <= tol) & (d_ed / F.col("a_ed") <= tol)
+    if anchor == "either":
+        test = test | ((d_hp / F.col("b_hp") <= tol) & (d_ed / F.col("b_ed") <= tol))
+    return a.join(b, (F.col("a_m") < F.col("b_m")) & test).select(F.col("a_m").alias("src"), F.col("b_m").alias("dst"))
+
+
 def _pairs(df):
     return sorted((r["src"], r["dst"]) for r in df.collect())
 
