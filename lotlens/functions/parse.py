@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent.  NaN, Infinity and other words do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The same with outer white space allowed (a cast to double ignores it).
+PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # Whole-number text: an optional minus and digits, nothing else.
 INTEGRAL_PATTERN = r"^-?[0-9]+\z"
-# What money parsing strips before reading the number.
+# What money parsing strips before reading the number: dollar signs, commas, white space.
 MONEY_NOISE = r"(?U)[$,\s]"
+# Outer white space, Unicode-aware (tabs, line breaks, no-break spaces).
+OUTER_WHITE_SPACE = r"(?U)^\s+|\s+\z"
 # Digits-and-dots parsing keeps these characters only.
 NOT_DIGIT_OR_DOT = r"[^0-9.]"
 DIGITS_AND_ONE_DOT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
-# Outer white space, Unicode-aware (tabs, line breaks, no-break spaces).
-OUTER_WHITE_SPACE = r"(?U)^\s+|\s+\z"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
@@ -39,10 +41,16 @@ def strip_outer_space(c: Column | str) -> Column:
 
 
 def read_decimal(c: Column | str, trim: bool = False) -> Column:
-    """The text as a finite double when it is a decimal number, else null."""
-    text = strip_outer_space(c) if trim else _col(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    """The text as a finite double when it is a decimal number, else null.
+
+    ``trim`` ignores outer white space (the cast ignores it too).  The pattern
+    is matched once and the cast is cheap, so the expression stays small when
+    the optimizer inlines it into several predicates.
+    """
+    text = _col(c)
+    value = text.try_cast("double")
+    ok = text.rlike(PADDED_DECIMAL_PATTERN if trim else DECIMAL_PATTERN)
+    return F.when(ok & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_money(c: Column | str) -> Column:
@@ -56,7 +64,7 @@ def parse_digits(c: Column | str) -> Column:
     An empty rest, a lone dot or more than one dot gives null.
     """
     rest = F.regexp_replace(_col(c), NOT_DIGIT_OR_DOT, "")
-    return F.when(rest.rlike(DIGITS_AND_ONE_DOT), rest.try_cast("double"))
+    return F.when(rest.rlike(DIGITS_AND_ONE_DOT), rest).try_cast("double")
 
 
 def coerce_int(c: Column | str, mode: str = "truncate", default: int = -1) -> Column:
@@ -69,14 +77,12 @@ def coerce_int(c: Column | str, mode: str = "truncate", default: int = -1) -> Co
     """
     col = _col(c)
     if mode in ("truncate", "unsigned"):
-        value = read_decimal(col, trim=True)
-        truncated = F.when(
-            (value > F.lit(INT_MIN - 1)) & (value < F.lit(INT_MAX + 1)), value.try_cast("int")
-        )
+        # try_cast from double truncates toward zero and gives null outside 32 bits.
+        truncated = read_decimal(col, trim=True).try_cast("int")
         if mode == "unsigned":
             truncated = F.when(truncated >= 0, truncated)
     elif mode == "integral":
-        truncated = F.when(col.rlike(INTEGRAL_PATTERN), col.try_cast("int"))
+        truncated = F.when(col.rlike(INTEGRAL_PATTERN), col).try_cast("int")
     else:
         raise ValueError(f"unknown coercion mode {mode!r}; expected one of {COERCE_MODES}")
     return F.coalesce(truncated, F.lit(default))
@@ -85,7 +91,7 @@ def coerce_int(c: Column | str, mode: str = "truncate", default: int = -1) -> Co
 def digits_id(c: Column | str) -> Column:
     """Digits-only text as a 64-bit id, else null."""
     col = _col(c)
-    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"^[0-9]+\z"), col).try_cast("bigint")
 
 
 def is_null_word(c: Column | str) -> Column:

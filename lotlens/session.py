@@ -68,7 +68,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="lotlens-ckpt-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(_CHECKPOINT_KEY, folder)
     return folder
 
 
