@@ -1,7 +1,12 @@
 """Text tokenisers and validation patterns as native array and string expressions.
 
-Each tokeniser maps a text column to an array of lower-case words; exploding
-the array gives one row per word occurrence.  All of them run in the JVM.
+A tokeniser is two steps: :func:`token_pieces` splits the text into raw pieces
+(an array), and :func:`token_word` turns one piece into its word, or null when
+the piece is dropped.  Word counting explodes the pieces first and applies
+:func:`token_word` as an ordinary row expression, which Spark compiles into
+the same generated code as the scan; lambda-based array functions are
+evaluated without code generation and cost far more per word.
+:func:`tokens` gives the whole array of words for a single text.
 """
 
 from __future__ import annotations
@@ -26,13 +31,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def token_pieces(c: Column | str, tokenizer: str) -> Column:
+    """The raw pieces of a text for a tokeniser, before normalising and filtering."""
+    col = _col(c)
+    if tokenizer == "nonword":
+        return F.split(col, r"[^A-Za-z0-9_]+")
+    if tokenizer == "letters":
+        return F.split(F.lower(col), r"[^\p{L}\p{N}_]+")
+    if tokenizer == "stopworded":
+        return F.split(F.lower(col), r"(?U)\s+")
+    raise ValueError(f"unknown tokenizer {tokenizer!r}; expected one of {TOKENIZERS}")
+
+
+def token_word(piece: Column | str, tokenizer: str, stop_words=STOP_WORDS, min_len: int = 3) -> Column:
+    """The word a raw piece gives under a tokeniser, or null when the piece is dropped."""
+    p = _col(piece)
+    if tokenizer == "nonword":
+        return F.when(p != F.lit(""), F.lower(p))
+    if tokenizer == "letters":
+        return F.when(p.rlike(r"^[a-z]{2,}\z"), p)
+    if tokenizer == "stopworded":
+        # Edge punctuation stripped, the rest all letters and not a stop word: one extraction.
+        edge = r"[^\p{L}\p{N}_]*"
+        stop = "|".join(stop_words)
+        pattern = rf"^{edge}(?!(?:{stop}){edge}\z)(\p{{L}}{{{min_len},}}){edge}\z"
+        return F.nullif(F.regexp_extract(p, pattern, 1), F.lit(""))
+    raise ValueError(f"unknown tokenizer {tokenizer!r}; expected one of {TOKENIZERS}")
+
+
 def nonword_tokens(c: Column | str) -> Column:
-    """Split on runs of characters other than ASCII letters, digits and underscore.
+    """Words split on runs of characters other than ASCII letters, digits and underscore, lower-cased.
 
-    Pieces are lower-cased and empty pieces dropped; so ``café`` gives ``caf``.
+    Empty pieces are dropped; so ``café`` gives ``caf``.
     """
-    pieces = F.split(_col(c), r"[^A-Za-z0-9_]+")
-    return F.filter(F.transform(pieces, lambda w: F.lower(w)), lambda w: w != F.lit(""))
+    return tokens(c, "nonword")
 
 
 def letter_tokens(c: Column | str) -> Column:
@@ -41,32 +73,20 @@ def letter_tokens(c: Column | str) -> Column:
     The text is lower-cased and split on runs of characters other than Unicode
     letters, digits and underscore; pieces such as ``café`` or ``4x4`` give nothing.
     """
-    pieces = F.split(F.lower(_col(c)), r"[^\p{L}\p{N}_]+")
-    return F.filter(pieces, lambda w: w.rlike(r"^[a-z]{2,}\z"))
+    return tokens(c, "letters")
 
 
-def stopworded_tokens(c: Column | str, stop_words=STOP_WORDS, min_len: int = 3) -> Column:
-    """White-space split, edge punctuation stripped, letters only, stop words removed."""
-    pieces = F.split(F.lower(_col(c)), r"(?U)\s+")
-    stripped = F.transform(
-        pieces, lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}_]+|[^\p{L}\p{N}_]+\z", "")
-    )
-    stop = F.array(*[F.lit(s) for s in stop_words])
-    return F.filter(
-        stripped,
-        lambda w: w.rlike(rf"^\p{{L}}{{{min_len},}}\z") & ~F.array_contains(stop, w),
-    )
+def stopworded_tokens(c: Column | str) -> Column:
+    """White-space split, edge punctuation stripped, three or more letters, stop words removed."""
+    return tokens(c, "stopworded")
 
 
 def tokens(c: Column | str, tokenizer: str) -> Column:
-    """The tokeniser named ``nonword``, ``letters`` or ``stopworded``."""
-    if tokenizer == "nonword":
-        return nonword_tokens(c)
-    if tokenizer == "letters":
-        return letter_tokens(c)
-    if tokenizer == "stopworded":
-        return stopworded_tokens(c)
-    raise ValueError(f"unknown tokenizer {tokenizer!r}; expected one of {TOKENIZERS}")
+    """All words of a text under the tokeniser named ``nonword``, ``letters`` or ``stopworded``."""
+    if tokenizer not in TOKENIZERS:
+        raise ValueError(f"unknown tokenizer {tokenizer!r}; expected one of {TOKENIZERS}")
+    words = F.transform(token_pieces(c, tokenizer), lambda p: token_word(p, tokenizer))
+    return F.filter(words, lambda w: w.isNotNull())
 
 
 def city_ok(c: Column | str, mode: str = "strict") -> Column:

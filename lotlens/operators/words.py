@@ -13,20 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lotlens.functions.text import tokens
+from lotlens.functions.text import token_pieces, token_word
 
 
 def word_rows(df: DataFrame, keys: list[str] | tuple[str, ...], text: str = "description",
               tokenizer: str = "nonword") -> DataFrame:
-    """One row per word occurrence: the group keys and ``word``."""
-    return df.select(*keys, F.explode(tokens(F.col(text), tokenizer)).alias("word"))
+    """One row per word occurrence: the group keys and ``word``.
+
+    Pieces are exploded first and normalised as row expressions, so the per-word
+    work runs in generated code.
+    """
+    pieces = df.select(*keys, F.explode(token_pieces(F.col(text), tokenizer)).alias("_piece"))
+    words = pieces.select(*keys, token_word(F.col("_piece"), tokenizer).alias("word"))
+    return words.filter(F.col("word").isNotNull())
 
 
 def word_counts(df: DataFrame, keys: list[str] | tuple[str, ...] = (), text: str = "description",
                 tokenizer: str = "nonword") -> DataFrame:
-    """Occurrences of each word per group: keys, ``word``, ``n``."""
+    """Occurrences of each word per group: keys, ``word``, ``n``.
+
+    Dropped pieces are counted under a null word and removed after the
+    aggregation (one row per group), so each piece is normalised only once.
+    """
     keys = list(keys)
-    return word_rows(df, keys, text, tokenizer).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    pieces = df.select(*keys, F.explode(token_pieces(F.col(text), tokenizer)).alias("_piece"))
+    words = pieces.select(*keys, token_word(F.col("_piece"), tokenizer).alias("word"))
+    counts = words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(F.col("word").isNotNull())
 
 
 def top_words(counts: DataFrame, keys: list[str] | tuple[str, ...], k: int = 3,

@@ -18,8 +18,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.numeric import format_number, mean_from_units, quoted_list, scaled_units
-from lotlens.functions.text import tokens
+from lotlens.functions.numeric import format_number, mean_from_units, quoted_list
+from lotlens.functions.text import token_pieces, token_word
 from lotlens.operators import profiles as P
 from lotlens.operators.cleaning import CleaningProfile, clean, reason_counts, rejected
 from lotlens.operators.headers import drop_repeated_headers
@@ -48,27 +48,35 @@ def banded(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
 def per_word_counts(rows: DataFrame, tokenizer: str = "nonword") -> DataFrame:
     """Counts per (city, year, price_band, word), with one null-word row per group for row statistics.
 
-    Each row contributes its words plus a marker element, so a single
-    aggregation gives the row count and summed days (marker rows) and the word
-    counts.  The result is also the state a streaming version keeps.
+    Each row contributes its words plus a marker element at position 0, so a
+    single aggregation gives the row count and summed days (marker rows) and
+    the word counts.  The result is also the state a streaming version keeps.
     """
     marker = F.array(F.lit(None).cast("string"))
     exploded = rows.select(
         *KEYS, "daysonmarket",
-        F.explode(F.concat(marker, tokens(F.col("description"), tokenizer))).alias("word"),
+        F.posexplode(F.concat(marker, token_pieces(F.col("description"), tokenizer))).alias("_pos", "_piece"),
     )
-    return exploded.groupBy(*KEYS, "word").agg(
+    is_marker = F.col("_pos") == 0
+    words = exploded.select(
+        *KEYS, "daysonmarket", is_marker.alias("_marker"),
+        F.when(is_marker, F.lit(None).cast("string")).otherwise(token_word(F.col("_piece"), tokenizer)).alias("word"),
+    )
+    counts = words.groupBy(*KEYS, "_marker", "word").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("word").isNull(), scaled_units("daysonmarket"))).alias("days_units"),
-        F.count(F.when(F.col("word").isNull(), F.col("daysonmarket"))).alias("days_n"),
+        F.sum(F.when(F.col("_marker"), F.col("daysonmarket"))).alias("days_total"),
+        F.count(F.when(F.col("_marker"), F.col("daysonmarket"))).alias("days_n"),
     )
+    # Dropped pieces form one null-word, non-marker row per group; markers keep a null word.
+    return counts.filter(F.col("_marker") | F.col("word").isNotNull()).drop("_marker")
 
 
 def assemble_report(per_word: DataFrame, order: str = "alpha", keep_wordless: bool = False, k: int = 3) -> DataFrame:
     """The report from :func:`per_word_counts`: statistics joined to the top ``k`` words."""
     stats = per_word.filter(F.col("word").isNull()).select(
         *KEYS, F.col("n").alias("num_auto"),
-        mean_from_units(F.col("days_units"), F.col("days_n")).alias("avg_days_on_market"),
+        mean_from_units(F.col("days_total").cast("decimal(38,0)") * F.lit(100), F.col("days_n"))
+        .alias("avg_days_on_market"),
     )
     counts = per_word.filter(F.col("word").isNotNull()).select(*KEYS, "word", "n")
     top = top_words(counts, KEYS, k=k, order=order)
