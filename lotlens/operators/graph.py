@@ -6,9 +6,12 @@ rounds of Kiveris et al. (*Connected Components in MapReduce and Beyond*,
 SoCC 2014): each round is a few joins and aggregations over the edge list,
 the number of rounds grows with the logarithm of the graph size rather than
 its diameter, and the result labels every node with the least node of its
-component.  Each round's edges are checkpointed to the session's checkpoint
-folder, which cuts the lineage and lets a lost executor's work restart from the
-last round rather than from the first.
+component.  Each round's edges are written once as Parquet under the
+session's checkpoint folder and read back, which cuts the lineage and lets a
+lost executor's work restart from the last round rather than from the first.
+A round is compared with the previous one by edge count and an
+order-independent 64-bit checksum in one aggregate; only when both agree is
+the edge set compared exactly.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.session import ensure_checkpoint_dir
+from lotlens.session import fresh_work_path
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -75,6 +78,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lower.unionByName(itself)
 
 
+def _edge_summary(edges: DataFrame) -> tuple[int, int]:
+    row = edges.agg(F.count(F.lit(1)).alias("n"),
+                    F.coalesce(F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
+    return int(row["n"]), int(row["h"])
+
+
+def _remove(spark, path: str) -> None:
+    """Delete a round folder this search wrote earlier in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each node that has an edge with the least node of its component.
 
@@ -82,16 +98,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     unchanged; a search still changing after ``max_rounds`` raises
     :class:`ComponentsDidNotConverge`.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    current = distinct_edges(edges).checkpoint()
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = distinct_edges(_small_star(distinct_edges(_large_star(current)))).checkpoint()
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.exceptAll(current).isEmpty():
-            current = nxt
+    spark = edges.sparkSession
+    base = fresh_work_path(spark, "components")
+
+    def write_round(df: DataFrame, r: int) -> DataFrame:
+        path = f"{base}/round={r}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    current = write_round(distinct_edges(edges), 0)
+    summary = _edge_summary(current)
+    for r in range(1, max_rounds + 1):
+        nxt = write_round(distinct_edges(_small_star(distinct_edges(_large_star(current)))), r)
+        nxt_summary = _edge_summary(nxt)
+        same = nxt_summary == summary and nxt.exceptAll(current).isEmpty()
+        _remove(spark, f"{base}/round={r - 1}")
+        current, summary = nxt, nxt_summary
+        if same:
             break
-        current, size = nxt, nxt_size
     else:
         raise ComponentsDidNotConverge(f"component search did not settle within {max_rounds} rounds")
     d = both_directions(current)
