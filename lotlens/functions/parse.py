@@ -94,11 +94,31 @@ def digits_id(c: Column | str) -> Column:
     return F.when(col.rlike(r"^[0-9]+\z"), col).try_cast("bigint")
 
 
+_SPACE = r"(?U)\s"
+
+
+def _maybe_padded(col: Column, short_bytes: int = 64) -> Column:
+    """Cheap pre-check: a text that is short, or starts or ends with white space.
+
+    A padded word or a blank text always passes it, so long free texts skip the
+    full pattern match.
+    """
+    return ((F.octet_length(col) <= short_bytes) | F.substring(col, 1, 1).rlike(_SPACE)
+            | F.substring(col, -1, 1).rlike(_SPACE))
+
+
+def is_word(c: Column | str, word: str) -> Column:
+    """True when the text, outer white space ignored, is ``word`` in any case."""
+    col = _col(c)
+    return _maybe_padded(col) & col.rlike(rf"(?U)(?i)^\s*{word}\s*\z")
+
+
 def is_null_word(c: Column | str) -> Column:
     """True when the trimmed text is the word NULL in any case."""
-    return F.upper(strip_outer_space(c)) == F.lit("NULL")
+    return is_word(c, "null")
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the text is empty or white space only."""
-    return strip_outer_space(c) == F.lit("")
+    col = _col(c)
+    return _maybe_padded(col) & col.rlike(r"(?U)^\s*\z")

@@ -25,6 +25,7 @@ from lotlens.functions.parse import (
     digits_id,
     is_blank,
     is_null_word,
+    is_word,
     parse_digits,
     parse_money,
     read_decimal,
@@ -87,7 +88,7 @@ def field_missing(c: str, mode: str, nan_missing: bool = True) -> Column:
     col = F.col(c)
     missing = col.isNull()
     if nan_missing and c in NUMERIC_FIELDS:
-        missing = missing | (F.upper(strip_outer_space(col)) == F.lit("NAN"))
+        missing = missing | is_word(col, "nan")
     if mode in ("blank", "literal"):
         missing = missing | is_blank(col)
     if mode == "literal":

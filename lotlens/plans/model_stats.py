@@ -24,7 +24,7 @@ from lotlens.operators.stats import (
     price_stats_rollup,
 )
 from lotlens.plans import sql_parts as S
-from lotlens.session import work_path
+from lotlens.session import job_path
 from lotlens.sources.sinks import stage, write_lines, write_table
 from lotlens.sources.tables import listing_files, listings
 
@@ -59,7 +59,7 @@ def model_stats_job(spark: SparkSession, folder: str, out: str | None = None) ->
     The report is staged as Parquet and written as text lines sorted by make and
     model, each replacing earlier output at ``out``.
     """
-    out = out or work_path(spark, "model_stats_job")
+    out = out or job_path(spark, "model_stats_job", folder)
     report = stage(model_stats_report(listings(spark, folder)), f"{out}/report")
     write_lines(model_stats_lines(report), f"{out}/lines", order_by=KEYS)
     return report
@@ -67,7 +67,7 @@ def model_stats_job(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def model_stats_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The report rendered as labelled pipe-separated lines, written as text files."""
-    out = out or work_path(spark, "model_stats_text_lines")
+    out = out or job_path(spark, "model_stats_text_lines", folder)
     lines = model_stats_lines(model_stats_report(listings(spark, folder)))
     write_lines(lines, out, order_by=KEYS)
     return spark.read.text(out).withColumnRenamed("value", "line")
@@ -131,7 +131,7 @@ def model_stats_per_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The cleaning pass of the model report, written as a typed table."""
-    out = out or work_path(spark, "clean_listings")
+    out = out or job_path(spark, "clean_listings", folder)
     return stage(clean(listings(spark, folder), P.MODEL_STATS), out)
 
 
@@ -140,7 +140,7 @@ def rejected_listings(spark: SparkSession, folder: str, out: str | None = None)
 
     The quarantine table and the counts per reason are written under ``out``.
     """
-    out = out or work_path(spark, "rejected_listings")
+    out = out or job_path(spark, "rejected_listings", folder)
     quarantine = stage(rejected(listings(spark, folder), P.MODEL_STATS), f"{out}/rows")
     counts = reason_counts(quarantine)
     write_table(counts, f"{out}/counts")

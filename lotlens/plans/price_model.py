@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.parse import coerce_int, parse_money, read_decimal, strip_outer_space
 from lotlens.operators.headers import drop_repeated_headers
-from lotlens.session import folder_key, work_path
+from lotlens.session import job_path
 from lotlens.sources.sinks import stage, write_table
 from lotlens.sources.tables import listings
 
@@ -56,21 +56,28 @@ def is_held_out(listing_id: str = "listing_id"):
     return F.col(listing_id).rlike("0\\z")
 
 
-def target_encodings(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Median log price per (make, model) with counts, per make, and overall, from the training rows."""
+ACCURACY = 10000
+
+
+def target_encodings(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Median log price per (make, model) with counts, per make, and overall, from the training rows.
+
+    Medians come from mergeable quantile sketches, so a model holding a third
+    of the rows is summarised without buffering its values in one task.
+    """
     lp = F.log("price")
     by_model = train.groupBy("make_name", "model_name").agg(
-        F.percentile_approx(lp, 0.5, 10000).alias("model_med"), F.count(F.lit(1)).cast("double").alias("model_n")
+        F.percentile_approx(lp, 0.5, ACCURACY).alias("model_med"), F.count(F.lit(1)).cast("double").alias("model_n")
     )
-    by_make = train.groupBy("make_name").agg(F.percentile_approx(lp, 0.5, 10000).alias("make_med"))
-    overall = train.agg(F.percentile_approx(lp, 0.5, 10000).alias("global_med"))
+    by_make = train.groupBy("make_name").agg(F.percentile_approx(lp, 0.5, ACCURACY).alias("make_med"))
+    overall = train.agg(F.percentile_approx(lp, 0.5, ACCURACY)).first()[0]
     return by_model, by_make, overall
 
 
-def encode(rows: DataFrame, by_model: DataFrame, by_make: DataFrame, overall: DataFrame) -> DataFrame:
+def encode(rows: DataFrame, by_model: DataFrame, by_make: DataFrame, overall: float) -> DataFrame:
     """Attach encodings; unseen models fall back to their make, unseen makes to the overall median."""
     j = rows.join(by_model, ["make_name", "model_name"], "left").join(by_make, ["make_name"], "left") \
-        .crossJoin(F.broadcast(overall))
+        .withColumn("global_med", F.lit(overall))
     return j.withColumn("make_med", F.coalesce("make_med", "global_med")) \
         .withColumn("model_med", F.coalesce("model_med", "make_med")) \
         .withColumn("model_n", F.coalesce("model_n", F.lit(0.0))) \
@@ -85,20 +92,19 @@ def pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
-def _median_relative_error(df: DataFrame, predicted: str) -> DataFrame:
-    return df.agg(F.median(F.abs(F.col(predicted) - F.col("price")) / F.col("price")).alias("mre"))
+def _median_relative_error(predicted: str) -> "F.Column":
+    return F.percentile_approx(F.abs(F.col(predicted) - F.col("price")) / F.col("price"), 0.5, ACCURACY)
 
 
 def price_estimate_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train on non-held-out rows, predict held-out listings: one price per held-out listing id."""
-    out = out or work_path(spark, "price_estimate_model", folder_key(folder))
+    out = out or job_path(spark, "price_estimate_model", folder)
     rows = priced_rows(listings(spark, folder))
     train = stage(rows.filter(~is_held_out()), f"{out}/train")
     test = rows.filter(is_held_out())
     by_model, by_make, overall = target_encodings(train)
     by_model = stage(by_model, f"{out}/encodings/model")
     by_make = stage(by_make, f"{out}/encodings/make")
-    overall = stage(overall, f"{out}/encodings/overall")
     train_x = encode(train, by_model, by_make, overall).withColumn("residual", F.log("price") - F.col("model_med"))
     model = pipeline().fit(train_x)
     model.write().overwrite().save(f"{out}/model")
@@ -112,12 +118,13 @@ def price_estimate_model(spark: SparkSession, folder: str, out: str | None = Non
 
 def _report_error(spark: SparkSession, scored: DataFrame, train: DataFrame, out: str) -> None:
     """Held-out median relative error of the model and of the per-model median baseline."""
-    medians = train.groupBy("make_name", "model_name").agg(F.median("price").alias("baseline"))
-    overall = train.agg(F.median("price").alias("global_baseline"))
-    base = scored.join(medians, ["make_name", "model_name"], "left").crossJoin(F.broadcast(overall)) \
-        .withColumn("baseline", F.coalesce("baseline", "global_baseline"))
-    metrics = _median_relative_error(base, "predicted").withColumnRenamed("mre", "model_error") \
-        .crossJoin(_median_relative_error(base, "baseline").withColumnRenamed("mre", "baseline_error"))
+    medians = train.groupBy("make_name", "model_name").agg(
+        F.percentile_approx("price", 0.5, ACCURACY).alias("baseline"))
+    overall = train.agg(F.percentile_approx("price", 0.5, ACCURACY)).first()[0]
+    base = scored.join(medians, ["make_name", "model_name"], "left") \
+        .withColumn("baseline", F.coalesce("baseline", F.lit(overall)))
+    metrics = base.agg(_median_relative_error("predicted").alias("model_error"),
+                       _median_relative_error("baseline").alias("baseline_error"))
     write_table(metrics, f"{out}/metrics")
     row = spark.read.parquet(f"{out}/metrics").first()
     log.info("held-out median relative error: model %.4f, per-model median %.4f",

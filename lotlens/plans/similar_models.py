@@ -34,7 +34,7 @@ from lotlens.operators.graph import (
 from lotlens.operators.headers import drop_repeated_headers
 from lotlens.operators.similarity import model_features, similar_pairs
 from lotlens.plans import sql_parts as S
-from lotlens.session import work_path
+from lotlens.session import job_path
 from lotlens.sources.sinks import stage, write_lines
 from lotlens.sources.tables import listings
 
@@ -103,7 +103,7 @@ def similar_models_lines(report: DataFrame) -> DataFrame:
 
 def similar_models_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stage features and edges, find components, write the report as sorted text lines."""
-    out = out or work_path(spark, "similar_models_job")
+    out = out or job_path(spark, "similar_models_job", folder)
     features = stage(features_of(listings(spark, folder), P.SIMILAR_COMPONENTS, rounded=True), f"{out}/features")
     edges = stage(distinct_edges(similar_pairs(features, TOLERANCE, "either")), f"{out}/edges")
     report = stage(component_groups(features, edges), f"{out}/report")
@@ -113,7 +113,7 @@ def similar_models_job(spark: SparkSession, folder: str, out: str | None = None)
 
 def similar_models_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The components report as labelled text lines, written sorted by root."""
-    out = out or work_path(spark, "similar_models_text_lines")
+    out = out or job_path(spark, "similar_models_text_lines", folder)
     report = similar_models_job(spark, folder, f"{out}/job")
     write_lines(similar_models_lines(report), f"{out}/lines", order_by=("group_model",))
     return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
@@ -121,7 +121,7 @@ def similar_models_text_lines(spark: SparkSession, folder: str, out: str | None
 
 def model_features_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The staged per-model feature table: n, rounded means and top horsepower."""
-    out = out or work_path(spark, "model_features")
+    out = out or job_path(spark, "model_features", folder)
     features = features_of(listings(spark, folder), P.SIMILAR_COMPONENTS, rounded=True)
     return stage(features.select("model_name", "n", "avg_hp", "avg_ed", "avg_price", "max_hp"), out)
 
@@ -134,7 +134,7 @@ def similar_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_model_pairs_either(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Pairs within 10% from either side on rounded means, staged as the edge list."""
-    out = out or work_path(spark, "similar_model_pairs_either")
+    out = out or job_path(spark, "similar_model_pairs_either", folder)
     _, edges = _component_inputs(spark, folder)
     return stage(edges, out)
 

@@ -85,3 +85,9 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
 def folder_key(folder: str) -> str:
     """A short stable key of an input folder, so outputs of different inputs stay apart."""
     return hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, job: str, folder: str) -> str:
+    """The output folder of a job over an input folder: stable per (job, input), so a rerun
+    replaces its own earlier output and never another input's."""
+    return work_path(spark, job, folder_key(folder))
