@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The same with outer white space allowed (a cast to double ignores it).
 PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+UNICODE_PADDED_DECIMAL_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # Whole-number text: an optional minus and digits, nothing else.
 INTEGRAL_PATTERN = r"^-?[0-9]+\z"
 # What money parsing strips before reading the number: dollar signs, commas, white space.
@@ -48,9 +49,16 @@ def read_decimal(c: Column | str, trim: bool = False) -> Column:
     the optimizer inlines it into several predicates.
     """
     text = _col(c)
-    value = text.try_cast("double")
-    ok = text.rlike(PADDED_DECIMAL_PATTERN if trim else DECIMAL_PATTERN)
-    return F.when(ok & (F.abs(value) < F.lit(float("inf"))), value)
+    if trim:
+        # ASCII padding is ignored by the cast itself; other white space is stripped first,
+        # which is only tried when the fast path gives nothing.
+        value = F.coalesce(
+            F.when(text.rlike(PADDED_DECIMAL_PATTERN), text.try_cast("double")),
+            F.when(text.rlike(UNICODE_PADDED_DECIMAL_PATTERN), strip_outer_space(text).try_cast("double")),
+        )
+    else:
+        value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_money(c: Column | str) -> Column:

@@ -114,8 +114,7 @@ def similar_models_job(spark: SparkSession, folder: str, out: str | None = None)
 def similar_models_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The components report as labelled text lines, written sorted by root."""
     out = out or job_path(spark, "similar_models_text_lines", folder)
-    report = similar_models_job(spark, folder, f"{out}/job")
-    write_lines(similar_models_lines(report), f"{out}/lines", order_by=("group_model",))
+    similar_models_job(spark, folder, out)
     return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
 
 
