@@ -103,7 +103,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     def write_round(df: DataFrame, r: int) -> DataFrame:
         path = f"{base}/round={r}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return spark.read.parquet(path)
 
     current = write_round(distinct_edges(edges), 0)

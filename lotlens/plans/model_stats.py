@@ -25,7 +25,7 @@ from lotlens.operators.stats import (
 )
 from lotlens.plans import sql_parts as S
 from lotlens.session import job_path
-from lotlens.sources.sinks import stage, write_lines, write_table
+from lotlens.sources.sinks import new_run, read_lines, stage, write_lines, write_table
 from lotlens.sources.tables import listing_files, listings
 
 log = logging.getLogger(__name__)
@@ -56,21 +56,21 @@ def model_stats_lines(report: DataFrame) -> DataFrame:
 def model_stats_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean the listings, aggregate per make and model, write the report and its text lines.
 
-    The report is staged as Parquet and written as text lines sorted by make and
-    model, each replacing earlier output at ``out``.
+    Each run writes the report (Parquet) and its text lines sorted by make and
+    model into a new run folder under ``out``, superseding earlier runs.
     """
-    out = out or job_path(spark, "model_stats_job", folder)
-    report = stage(model_stats_report(listings(spark, folder)), f"{out}/report")
-    write_lines(model_stats_lines(report), f"{out}/lines", order_by=KEYS)
+    run = new_run(out or job_path(spark, "model_stats_job", folder))
+    report = stage(model_stats_report(listings(spark, folder)), f"{run}/report")
+    write_lines(model_stats_lines(report), f"{run}/lines", order_by=KEYS)
     return report
 
 
 def model_stats_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The report rendered as labelled pipe-separated lines, written as text files."""
-    out = out or job_path(spark, "model_stats_text_lines", folder)
+    run = new_run(out or job_path(spark, "model_stats_text_lines", folder))
     lines = model_stats_lines(model_stats_report(listings(spark, folder)))
-    write_lines(lines, out, order_by=KEYS)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    write_lines(lines, f"{run}/lines", order_by=KEYS)
+    return read_lines(spark, f"{run}/lines")
 
 
 def model_stats_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -131,20 +131,21 @@ def model_stats_per_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The cleaning pass of the model report, written as a typed table."""
-    out = out or job_path(spark, "clean_listings", folder)
-    return stage(clean(listings(spark, folder), P.MODEL_STATS), out)
+    run = new_run(out or job_path(spark, "clean_listings", folder))
+    return stage(clean(listings(spark, folder), P.MODEL_STATS), f"{run}/table")
 
 
 def rejected_listings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every row the model report's cleaning drops, with the first rule it broke.
 
-    The quarantine table and the counts per reason are written under ``out``.
+    The quarantine table and the counts per reason are written to a new run
+    folder under ``out``.
     """
-    out = out or job_path(spark, "rejected_listings", folder)
-    quarantine = stage(rejected(listings(spark, folder), P.MODEL_STATS), f"{out}/rows")
+    run = new_run(out or job_path(spark, "rejected_listings", folder))
+    quarantine = stage(rejected(listings(spark, folder), P.MODEL_STATS), f"{run}/rows")
     counts = reason_counts(quarantine)
-    write_table(counts, f"{out}/counts")
-    for row in spark.read.parquet(f"{out}/counts").collect():
+    write_table(counts, f"{run}/counts")
+    for row in spark.read.parquet(f"{run}/counts").collect():
         log.info("rejected %s rows: %s", row["rows"], row["reason"])
     return quarantine
 

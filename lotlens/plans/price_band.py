@@ -27,7 +27,7 @@ from lotlens.operators.words import top_words, top_words_with_counts, word_count
 from lotlens.plans import sql_parts as S
 from lotlens.plans.quality import price_band
 from lotlens.session import job_path
-from lotlens.sources.sinks import stage, write_lines, write_table
+from lotlens.sources.sinks import new_run, read_lines, stage, write_lines, write_table
 from lotlens.sources.tables import listings
 
 log = logging.getLogger(__name__)
@@ -106,9 +106,9 @@ def price_band_lines(report: DataFrame) -> DataFrame:
 
 def price_band_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The SQL price band report, staged and written as text lines sorted by city, year, band."""
-    out = out or job_path(spark, "price_band_job", folder)
-    report = stage(price_band_report(listings(spark, folder)), f"{out}/report")
-    write_lines(price_band_lines(report), f"{out}/lines", order_by=KEYS)
+    run = new_run(out or job_path(spark, "price_band_job", folder))
+    report = stage(price_band_report(listings(spark, folder)), f"{run}/report")
+    write_lines(price_band_lines(report), f"{run}/lines", order_by=KEYS)
     return report
 
 
@@ -129,24 +129,24 @@ def price_band_report_unbiased(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_band_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The letter-word report as labelled text lines, written sorted by city, year, band."""
-    out = out or job_path(spark, "price_band_text_lines", folder)
-    write_lines(price_band_lines(price_band_report_letters(spark, folder)), out, order_by=KEYS)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    run = new_run(out or job_path(spark, "price_band_text_lines", folder))
+    write_lines(price_band_lines(price_band_report_letters(spark, folder)), f"{run}/lines", order_by=KEYS)
+    return read_lines(spark, f"{run}/lines")
 
 
 def price_band_word_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Word occurrences per city, year and band, staged for the top-words step."""
-    out = out or job_path(spark, "price_band_word_counts", folder)
+    run = new_run(out or job_path(spark, "price_band_word_counts", folder))
     counts = word_counts(banded(listings(spark, folder), P.PRICE_BAND), KEYS, "description", "nonword")
-    return stage(counts, out)
+    return stage(counts, f"{run}/table")
 
 
 def rejected_price_band_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rows the MapReduce price band job skips, with the first check each failed."""
-    out = out or job_path(spark, "rejected_price_band_rows", folder)
-    quarantine = stage(rejected(listings(spark, folder), P.PRICE_BAND_MR_CHECKS), f"{out}/rows")
-    write_table(reason_counts(quarantine), f"{out}/counts")
-    for row in spark.read.parquet(f"{out}/counts").collect():
+    run = new_run(out or job_path(spark, "rejected_price_band_rows", folder))
+    quarantine = stage(rejected(listings(spark, folder), P.PRICE_BAND_MR_CHECKS), f"{run}/rows")
+    write_table(reason_counts(quarantine), f"{run}/counts")
+    for row in spark.read.parquet(f"{run}/counts").collect():
         log.info("skipped %s rows: %s", row["rows"], row["reason"])
     return quarantine
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.parse import coerce_int, parse_money, read_decimal, strip_outer_space
 from lotlens.operators.headers import drop_repeated_headers
 from lotlens.session import job_path
-from lotlens.sources.sinks import stage, write_table
+from lotlens.sources.sinks import new_run, stage, write_table
 from lotlens.sources.tables import listings
 
 log = logging.getLogger(__name__)
@@ -98,7 +98,7 @@ def _median_relative_error(predicted: str) -> "F.Column":
 
 def price_estimate_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train on non-held-out rows, predict held-out listings: one price per held-out listing id."""
-    out = out or job_path(spark, "price_estimate_model", folder)
+    out = new_run(out or job_path(spark, "price_estimate_model", folder))
     rows = priced_rows(listings(spark, folder))
     train = stage(rows.filter(~is_held_out()), f"{out}/train")
     test = rows.filter(is_held_out())
@@ -107,7 +107,7 @@ def price_estimate_model(spark: SparkSession, folder: str, out: str | None = Non
     by_make = stage(by_make, f"{out}/encodings/make")
     train_x = encode(train, by_model, by_make, overall).withColumn("residual", F.log("price") - F.col("model_med"))
     model = pipeline().fit(train_x)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     scored = PipelineModel.load(f"{out}/model").transform(encode(test, by_model, by_make, overall)) \
         .withColumn("predicted", F.exp(F.col("model_med") + F.col("prediction")))
     scored = stage(scored.select("listing_id", "make_name", "model_name", "price", "predicted"), f"{out}/scored")

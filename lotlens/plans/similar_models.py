@@ -35,7 +35,7 @@ from lotlens.operators.headers import drop_repeated_headers
 from lotlens.operators.similarity import model_features, similar_pairs
 from lotlens.plans import sql_parts as S
 from lotlens.session import job_path
-from lotlens.sources.sinks import stage, write_lines
+from lotlens.sources.sinks import new_run, read_lines, stage, write_lines
 from lotlens.sources.tables import listings
 
 TOLERANCE = 0.10
@@ -101,28 +101,34 @@ def similar_models_lines(report: DataFrame) -> DataFrame:
     return report.select("group_model", line.alias("line"))
 
 
+def _components_run(spark: SparkSession, folder: str, out: str) -> tuple[str, DataFrame]:
+    run = new_run(out)
+    features = stage(features_of(listings(spark, folder), P.SIMILAR_COMPONENTS, rounded=True), f"{run}/features")
+    edges = stage(distinct_edges(similar_pairs(features, TOLERANCE, "either")), f"{run}/edges")
+    report = stage(component_groups(features, edges), f"{run}/report")
+    write_lines(similar_models_lines(report), f"{run}/lines", order_by=("group_model",))
+    return run, report
+
+
 def similar_models_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stage features and edges, find components, write the report as sorted text lines."""
-    out = out or job_path(spark, "similar_models_job", folder)
-    features = stage(features_of(listings(spark, folder), P.SIMILAR_COMPONENTS, rounded=True), f"{out}/features")
-    edges = stage(distinct_edges(similar_pairs(features, TOLERANCE, "either")), f"{out}/edges")
-    report = stage(component_groups(features, edges), f"{out}/report")
-    write_lines(similar_models_lines(report), f"{out}/lines", order_by=("group_model",))
-    return report
+    """Stage features and edges, find components, write the report as sorted text lines.
+
+    All outputs of a run go to a new run folder under ``out``.
+    """
+    return _components_run(spark, folder, out or job_path(spark, "similar_models_job", folder))[1]
 
 
 def similar_models_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The components report as labelled text lines, written sorted by root."""
-    out = out or job_path(spark, "similar_models_text_lines", folder)
-    similar_models_job(spark, folder, out)
-    return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
+    run, _ = _components_run(spark, folder, out or job_path(spark, "similar_models_text_lines", folder))
+    return read_lines(spark, f"{run}/lines")
 
 
 def model_features_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The staged per-model feature table: n, rounded means and top horsepower."""
-    out = out or job_path(spark, "model_features", folder)
+    run = new_run(out or job_path(spark, "model_features", folder))
     features = features_of(listings(spark, folder), P.SIMILAR_COMPONENTS, rounded=True)
-    return stage(features.select("model_name", "n", "avg_hp", "avg_ed", "avg_price", "max_hp"), out)
+    return stage(features.select("model_name", "n", "avg_hp", "avg_ed", "avg_price", "max_hp"), f"{run}/table")
 
 
 def similar_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,9 +139,9 @@ def similar_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_model_pairs_either(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Pairs within 10% from either side on rounded means, staged as the edge list."""
-    out = out or job_path(spark, "similar_model_pairs_either", folder)
+    run = new_run(out or job_path(spark, "similar_model_pairs_either", folder))
     _, edges = _component_inputs(spark, folder)
-    return stage(edges, out)
+    return stage(edges, f"{run}/edges")
 
 
 def model_components(spark: SparkSession, folder: str) -> DataFrame:

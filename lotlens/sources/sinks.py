@@ -1,34 +1,61 @@
-"""Writing reports, text lines and staged tables.
-
-Staged tables are Parquet under the shared work folder; reading them back cuts
-the lineage, so later stages and retries after a lost executor start from the
-written files rather than recomputing from the raw scan.
+"""Writing reports, text lines and staged tables, append-only.
+
+Every job run writes into a new run folder under its output folder, named so
+that names sort by time (``run=<utc timestamp>-<random>``).  Nothing is ever
+overwritten or deleted: a later run supersedes an earlier one, and readers
+take the newest run (:func:`latest_run`).  Staged tables are Parquet; reading
+them back cuts the lineage, so later stages and retries after a lost
+executor start from the written files rather than from the raw scan.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as Parquet; ``overwrite`` replaces earlier output at the path."""
-    df.write.mode(mode).parquet(path)
+def new_run(base: str, prefix: str = "run") -> str:
+    """A fresh folder under ``base`` whose name sorts after every earlier one."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/{prefix}={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _list_dirs(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix + "="))
+
+
+def latest_run(spark: SparkSession, base: str, prefix: str = "run") -> str | None:
+    """The newest run folder under ``base``, or None when there is none."""
+    runs = _list_dirs(spark, base, prefix)
+    return f"{base.rstrip('/')}/{runs[-1]}" if runs else None
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a table as Parquet to a new path."""
+    df.write.parquet(path)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write a table and return it read back from the written files."""
-    spark = df.sparkSession
+    """Write a table to a new path and return it read back from the written files."""
     write_table(df, path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_lines(lines: DataFrame, path: str, order_by: list | tuple = ("line",)) -> None:
-    """Write one text line per row, sorted, replacing earlier output.
+    """Write one text line per row, sorted, to a new path.
 
     The sort is a range-partitioned global sort, so the part files read in
     name order give the lines in order without funnelling them through one task.
     """
-    lines.orderBy(*order_by).select("line").write.mode("overwrite").text(path)
+    lines.orderBy(*order_by).select("line").write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

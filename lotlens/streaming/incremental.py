@@ -1,12 +1,13 @@
 """Incremental loads driven by the delivery manifest, resumable after a stop.
 
 Deliveries are taken in ``delivered_at`` order, a bounded number of files per
-step.  Each step writes its data with dynamic partition overwrite (partitioned
-by the file key), then appends the files to a progress log.  A stop between
-the two leaves the files out of the log, so a restart loads them again and the
-overwrite replaces, rather than duplicates, their rows; files in the log are
-never taken again.  Only the small manifest drives the loop; the data itself
-moves in distributed jobs, selected by semi-joins with the step's files.
+step.  Each step writes its data into a new step folder, then appends the
+step's files, with the step id, to a progress log.  Only steps named in the
+log are read, so a stop between the two leaves an unread folder behind and a
+restart loads those files again into a new step; files in the log are never
+taken again, and nothing is overwritten or deleted.  Only the small manifest
+drives the loop; the data itself moves in distributed jobs, selected by
+semi-joins with the step's files.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.headers import drop_repeated_headers
 from lotlens.sources.raw_csv import field_by_name, good_records, header_has, malformed_records, parse_drops
+from lotlens.sources.sinks import new_run
 
 log = logging.getLogger(__name__)
 
@@ -29,23 +31,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _run_steps(spark: SparkSession, pending: DataFrame, key: str, order: list[str], progress: str,
-               load_step, files_per_step: int, max_steps: int = 100000) -> int:
+def _run_steps(spark: SparkSession, pending: DataFrame, key: str, order: list[str], out: str,
+               load_step, files_per_step: int, max_steps: int = 100000) -> None:
     """Load pending keys in order, ``files_per_step`` at a time, logging each step's keys."""
-    steps = 0
     key_type = pending.schema[key].dataType.simpleString()
-    while steps < max_steps:
-        done = _read_or_empty(spark, progress, f"{key} {key_type}, step bigint")
+    progress = f"{out}/progress"
+    for _ in range(max_steps):
+        done = _read_or_empty(spark, progress, f"{key} {key_type}, step string")
         todo = pending.join(done.select(key), key, "left_anti")
         chosen = todo.orderBy(*order).limit(files_per_step).select(key).checkpoint(eager=True)
         if chosen.isEmpty():
-            return steps
-        load_step(chosen)
-        chosen.withColumn("step", F.lit(steps).cast("bigint")).write.mode("append").parquet(progress)
-        steps += 1
+            return
+        step = new_run(f"{out}/steps", prefix="step").rsplit("=", 1)[1]
+        load_step(chosen, step)
+        chosen.withColumn("step", F.lit(step)).write.mode("append").parquet(progress)
     raise RuntimeError(f"incremental load did not finish within {max_steps} steps")
 
 
+def _committed(spark: SparkSession, out: str, table: str, schema: str) -> DataFrame:
+    """Rows of ``table`` written by steps named in the progress log."""
+    steps = _read_or_empty(spark, f"{out}/progress", "step string").select("step").distinct()
+    rows = _read_or_empty(spark, f"{out}/{table}", schema + ", step string")
+    return rows.join(steps, "step", "left_semi").drop("step")
+
+
 def load_delivered_files(spark: SparkSession, files: DataFrame, listings: DataFrame, out: str,
                          files_per_step: int = 64) -> DataFrame:
     """Load each delivered file name's listing rows once, in order of first delivery.
@@ -57,14 +66,12 @@ def load_delivered_files(spark: SparkSession, files: DataFrame, listings: DataFr
     )
     rows = drop_repeated_headers(listings)
 
-    def load_step(chosen: DataFrame) -> None:
+    def load_step(chosen: DataFrame, step: str) -> None:
         step_rows = rows.join(chosen, rows["source_file"] == chosen["file_name"], "left_semi")
-        (step_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(f"{out}/loaded"))
+        step_rows.write.parquet(f"{out}/loaded/step={step}")
 
-    _run_steps(spark, names, "file_name", ["first_delivered_at", "file_name"], f"{out}/progress", load_step,
-               files_per_step)
-    loaded = _read_or_empty(spark, f"{out}/loaded", "listing_id string, source_file string")
+    _run_steps(spark, names, "file_name", ["first_delivered_at", "file_name"], out, load_step, files_per_step)
+    loaded = _committed(spark, out, "loaded", "listing_id string, source_file string")
     counts = loaded.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded_rows"))
     return names.join(counts, names["file_name"] == counts["source_file"], "left").select(
         "file_name", "first_delivered_at", "deliveries",
@@ -84,21 +91,20 @@ def ingest_drops(spark: SparkSession, files: DataFrame, lines: DataFrame, out: s
     """
     ids = files.groupBy("file_id").agg(F.min("delivered_at").alias("delivered_at"))
 
-    def load_step(chosen: DataFrame) -> None:
-        records = parse_drops(lines.join(chosen, "file_id", "left_semi"))
-        good = good_records(records).filter(header_has(DROP_FIELDS)).select(
-            "file_id", "record_no", *[field_by_name(f).alias(f) for f in DROP_FIELDS]
-        )
-        (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{out}/records"))
-        (malformed_records(records).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{out}/quarantine"))
-
-    _run_steps(spark, ids, "file_id", ["delivered_at", "file_id"], f"{out}/progress", load_step, files_per_step)
-    table = _read_or_empty(spark, f"{out}/records",
-                           "record_no int, make_name string, model_name string, price string, year string, "
-                           "file_id bigint")
-    table = table.withColumn("file_id", F.col("file_id").cast("bigint"))
+    def load_step(chosen: DataFrame, step: str) -> None:
+        records = parse_drops(lines.join(chosen, "file_id", "left_semi")).persist()
+        try:
+            good = good_records(records).filter(header_has(DROP_FIELDS)).select(
+                "file_id", "record_no", *[field_by_name(f).alias(f) for f in DROP_FIELDS]
+            )
+            good.write.parquet(f"{out}/records/step={step}")
+            malformed_records(records).write.parquet(f"{out}/quarantine/step={step}")
+        finally:
+            records.unpersist()
+
+    _run_steps(spark, ids, "file_id", ["delivered_at", "file_id"], out, load_step, files_per_step)
+    table = _committed(spark, out, "records", "file_id bigint, record_no int, make_name string, "
+                                              "model_name string, price string, year string")
     return table.join(ids.select("file_id"), "file_id", "left_semi").select(
         "file_id", "record_no", *DROP_FIELDS
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.plans import sql_parts as S
 from lotlens.session import folder_key, work_path
-from lotlens.sources.sinks import stage
+from lotlens.sources.sinks import new_run, stage
 from lotlens.sources.tables import LISTINGS, listing_file_lines, listing_files, listings
 from lotlens.streaming import incremental, reports
 
@@ -31,7 +31,7 @@ def model_stats_streaming(spark: SparkSession, folder: str, max_files_per_trigge
     out = _out(spark, "model_stats_streaming", folder)
     reports.start_model_stats(spark, listing_source(folder), out, f"{out}/checkpoint",
                               max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{out}/current")
+    return reports.current(spark, out)
 
 
 def price_band_streaming(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def price_band_streaming(spark: SparkSession, folder: str, max_files_per_trigger
     out = _out(spark, "price_band_streaming", folder)
     reports.start_price_band(spark, listing_source(folder), out, f"{out}/checkpoint",
                              max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{out}/current")
+    return reports.current(spark, out)
 
 
 def daily_new_listings_by_make(spark: SparkSession, folder: str,
@@ -58,7 +58,7 @@ def similar_models_incremental(spark: SparkSession, folder: str,
     out = _out(spark, "similar_models_incremental", folder)
     reports.start_similar_models(spark, listing_source(folder), out, f"{out}/checkpoint",
                                  max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{out}/current")
+    return reports.current(spark, out)
 
 
 def delivered_files_incremental_load(spark: SparkSession, folder: str, files_per_step: int = 64) -> DataFrame:
@@ -79,7 +79,7 @@ def listings_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's most recent version by its file's delivery time, staged as a table."""
     out = _out(spark, "listings_latest_version", folder)
     return stage(incremental.latest_versions(listings(spark, folder), listing_files(spark, folder)),
-                 f"{out}/table")
+                 f"{new_run(out)}/table")
 
 
 _NOT_HEADER = S.not_header()

@@ -6,8 +6,10 @@ streaming state (counts, minima, maxima, exact sums in hundredths, word
 counts), checkpointed so that a stopped query resumes without losing or
 double-counting rows.  After each micro-batch ``foreachBatch`` turns the state
 snapshot (bounded by the number of groups, not rows) into the full current
-report and publishes it, replacing the previous one.  When all rows have
-arrived the published report equals the batch report.
+report and publishes it in a new snapshot folder named after the batch, which
+supersedes the previous one (:func:`current`); a replayed batch writes a new
+folder with the same content, so nothing is ever overwritten.  When all rows
+have arrived the published report equals the batch report.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from lotlens.operators.headers import drop_repeated_headers
 from lotlens.operators.similarity import feature_sums, features_from_sums, similar_pairs
 from lotlens.plans.price_band import assemble_report, banded, per_word_counts
 from lotlens.plans.similar_models import TOLERANCE, component_groups
-from lotlens.sources.sinks import stage
+from lotlens.sources.sinks import latest_run, new_run, stage
 from lotlens.sources.tables import LISTING_COLUMNS
 
 LISTING_SCHEMA = StructType([StructField(c, StringType()) for c in LISTING_COLUMNS])
@@ -41,10 +43,24 @@ def listing_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _publisher(path: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """Publish the full report from each state snapshot, replacing the previous one at ``path``."""
+def snapshot_folder(out: str, batch_id: int) -> str:
+    """A new folder for the report published after a batch; names sort by batch."""
+    stamp = new_run(out).rsplit("=", 1)[1]
+    return f"{out.rstrip('/')}/batch={batch_id:012d}-{stamp}"
+
+
+def current(spark: SparkSession, out: str) -> DataFrame:
+    """The newest published report under ``out``."""
+    folder = latest_run(spark, out, prefix="batch")
+    if folder is None:
+        raise FileNotFoundError(f"no report has been published under {out}")
+    return spark.read.parquet(f"{folder}/report")
+
+
+def _publisher(out: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Publish the full report from each state snapshot in a new folder under ``out``."""
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        finish(snapshot).write.mode("overwrite").parquet(path)
+        finish(snapshot).write.parquet(f"{snapshot_folder(out, batch_id)}/report")
     return publish
 
 
@@ -77,16 +93,16 @@ def model_stats_from_state(state: DataFrame) -> DataFrame:
 
 def start_model_stats(spark: SparkSession, source: str, out: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep the model statistics report current at ``{out}/current``."""
+    """Keep the model statistics report current under ``out`` (see :func:`current`)."""
     state = model_stats_state(listing_stream(spark, source, max_files_per_trigger))
-    return _start(state, _publisher(f"{out}/current", model_stats_from_state), checkpoint, available_now)
+    return _start(state, _publisher(out, model_stats_from_state), checkpoint, available_now)
 
 
 def start_price_band(spark: SparkSession, source: str, out: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep the SQL price band report (with top words) current at ``{out}/current``."""
+    """Keep the SQL price band report (with top words) current under ``out``."""
     state = per_word_counts(banded(listing_stream(spark, source, max_files_per_trigger), P.PRICE_BAND))
-    return _start(state, _publisher(f"{out}/current", assemble_report), checkpoint, available_now)
+    return _start(state, _publisher(out, assemble_report), checkpoint, available_now)
 
 
 LISTED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -117,8 +133,8 @@ def start_daily_new_listings(spark: SparkSession, source: str, out: str, checkpo
 
 
 def daily_new_listings_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(f"{out}/rows")
-    listings = spark.read.parquet(f"{out}/listings")
+    rows = current(spark, f"{out}/rows")
+    listings = current(spark, f"{out}/listings")
     cond = (rows["listed_day"] == listings["listed_day"]) & rows["make_name"].eqNullSafe(listings["make_name"])
     return rows.join(listings, cond, "inner").select(rows["listed_day"], rows["make_name"], "listings", "rows")
 
@@ -130,8 +146,9 @@ def start_similar_models(spark: SparkSession, source: str, out: str, checkpoint:
     state = feature_sums(typed)
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        features = stage(features_from_sums(snapshot), f"{out}/features")
-        edges = stage(distinct_edges(similar_pairs(features, TOLERANCE, "either")), f"{out}/edges")
-        component_groups(features, edges).write.mode("overwrite").parquet(f"{out}/current")
+        folder = snapshot_folder(out, batch_id)
+        features = stage(features_from_sums(snapshot), f"{folder}/features")
+        edges = stage(distinct_edges(similar_pairs(features, TOLERANCE, "either")), f"{folder}/edges")
+        component_groups(features, edges).write.parquet(f"{folder}/report")
 
     return _start(state, publish, checkpoint, available_now)

@@ -10,6 +10,7 @@ import pytest
 
 from lotlens.plans import ingest as I
 from lotlens.sources.raw_csv import parse_drops, scan_csv
+from lotlens.sources.sinks import latest_run
 from tests.oracle import assert_same_rows
 
 
@@ -194,8 +195,8 @@ def test_reports_per_file(spark, medium, scratch):
     rows = I.reports_per_delivered_file(spark, medium, out=os.path.join(scratch, "per_file")).collect()
     assert rows
     assert all(r["min_price"] <= r["avg_price"] <= r["max_price"] for r in rows)
-    skipped = {r["file_id"]: r["reason"] for r in spark.read.parquet(os.path.join(scratch, "per_file", "skipped"))
-               .collect()}
+    run = latest_run(spark, os.path.join(scratch, "per_file"))
+    skipped = {r["file_id"]: r["reason"] for r in spark.read.parquet(f"{run}/skipped").collect()}
     assert any("price" in reason for reason in skipped.values())
 
 

@@ -52,13 +52,13 @@ def _two_halves(start, spark, landing, scratch):
 
 def test_model_stats_stream_restart(spark, medium, landing, scratch):
     out = _two_halves(reports.start_model_stats, spark, landing, scratch)
-    got = spark.read.parquet(f"{out}/current")
+    got = reports.current(spark, out)
     assert _rows(got) == _rows(model_stats.model_stats_report(listings(spark, medium)))
 
 
 def test_price_band_stream_restart(spark, medium, landing, scratch):
     out = _two_halves(reports.start_price_band, spark, landing, scratch)
-    got = spark.read.parquet(f"{out}/current")
+    got = reports.current(spark, out)
     assert _rows(got) == _rows(price_band.price_band_report(listings(spark, medium)))
 
 
@@ -69,7 +69,7 @@ def test_daily_new_listings_stream_restart(spark, medium, landing, scratch):
 
 def test_similar_models_stream_restart(spark, medium, landing, scratch):
     out = _two_halves(reports.start_similar_models, spark, landing, scratch)
-    got = spark.read.parquet(f"{out}/current")
+    got = reports.current(spark, out)
     want = similar_models.similar_models_job(spark, medium, out=os.path.join(scratch, "batch"))
     assert _rows(got) == _rows(want)
 

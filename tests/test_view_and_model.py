@@ -6,6 +6,7 @@ import os
 
 from lotlens.plans import price_model, sql_view
 from lotlens.plans import sql_parts as S
+from lotlens.sources.sinks import latest_run
 from tests.oracle import assert_same_rows, duck_rows
 
 
@@ -38,6 +39,7 @@ def test_price_model_beats_per_model_median(spark, medium, scratch):
     model_err = median(abs(by_id[i] - p) / p for i, _, _, p in held)
     base_err = median(abs(baseline.get((mk, md), glob[0][0]) - p) / p for _, mk, md, p in held)
     assert model_err <= base_err
-    metrics = spark.read.parquet(os.path.join(scratch, "model", "metrics")).first()
+    run = latest_run(spark, os.path.join(scratch, "model"))
+    metrics = spark.read.parquet(f"{run}/metrics").first()
     assert metrics["model_error"] <= metrics["baseline_error"]
-    assert os.path.isdir(os.path.join(scratch, "model", "model"))
+    assert os.path.isdir(os.path.join(run, "model"))
