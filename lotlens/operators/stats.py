@@ -52,30 +52,44 @@ def price_stats_rollup(df: DataFrame, make: str = "make_name", model: str = "mod
 
 
 def exact_percentiles(df: DataFrame, keys: list[str] | tuple[str, ...], value: str,
-                      percents: tuple[int, ...] = (10, 50, 90)) -> DataFrame:
+                      percents: tuple[int, ...] = (10, 50, 90), buckets_per_unit: int = 64) -> DataFrame:
     """Lower nearest-rank percentiles per group, exactly.
 
     The ``p``-th percentile is the smallest value ``v`` with at least ``p/100 * n`` of
     the group's values at most ``v``; its rank ``ceil(p * n / 100)`` is computed in
-    integer arithmetic.  Values are first counted per (group, value) with a
-    map-side combine, so the ordered pass per group runs over distinct values,
-    not rows.
+    integer arithmetic.  No task orders a whole group: values are counted per
+    (group, value) and per (group, bucket) with map-side combines, where buckets
+    are narrow log-scale value ranges; a short window over a group's buckets
+    finds the bucket holding each rank, and only that bucket's distinct values
+    are ordered to find the value.  Group keys are expected to be non-null.
     """
     keys = list(keys)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(
-        *keys, value,
-        F.sum("_c").over(running).alias("_cum"),
-        (F.sum("_c").over(whole)).alias("n"),
+    v = F.col(value)
+    bucket = F.floor(F.signum(v) * F.log1p(F.abs(v)) * F.lit(buckets_per_unit)).cast("long")
+    counts = df.filter(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")) \
+        .withColumn("_b", bucket)
+    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_bucket.select(*keys, "_b", "_bc", F.sum("_bc").over(upto).alias("_cum"),
+                            F.sum("_bc").over(Window.partitionBy(*keys)).alias("n"))
+    ranks = F.array(*[F.struct(F.lit(p).alias("p"),
+                               F.greatest(F.call_function("div", F.col("n") * F.lit(p) + F.lit(99), F.lit(100)),
+                                          F.lit(1)).alias("rank")) for p in percents])
+    wanted = cum.select(*keys, "_b", "_bc", "_cum", "n", F.explode(ranks).alias("_r")) \
+        .filter(F.col("_cum") >= F.col("_r.rank"))
+    targets = wanted.groupBy(*keys, F.col("_r.p").alias("p"), F.col("_r.rank").alias("rank")).agg(
+        F.first("n").alias("n"),
+        F.min(F.struct("_b", (F.col("_cum") - F.col("_bc")).alias("_before"))).alias("_t"),
+    ).select(*keys, "p", "rank", "n", F.col("_t._b").alias("_b"), F.col("_t._before").alias("_before"))
+    inside = targets.join(counts, [*keys, "_b"], "inner")
+    running = Window.partitionBy(*keys, "p").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    located = inside.withColumn("_at", F.col("_before") + F.sum("_c").over(running)) \
+        .filter(F.col("_at") >= F.col("rank"))
+    picked = located.groupBy(*keys, "p").agg(F.first("n").alias("n"), F.min(value).alias("_v"))
+    return picked.groupBy(*keys).agg(
+        F.first("n").alias("n"), *[F.max(F.when(F.col("p") == p, F.col("_v"))).alias(f"p{p}") for p in percents]
     )
-    picks = []
-    for p in percents:
-        rank = F.call_function("div", F.col("n") * F.lit(p) + F.lit(99), F.lit(100))
-        rank = F.greatest(rank, F.lit(1))
-        picks.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(f"p{p}"))
-    return ranked.groupBy(*keys).agg(F.first("n").alias("n"), *picks)
 
 
 def approx_percentiles(df: DataFrame, keys: list[str] | tuple[str, ...], value: str,

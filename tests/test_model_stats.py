@@ -26,3 +26,19 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     n = assert_same_rows(job(spark, folder), sql, folder)
     assert n > 0
+
+
+def test_percentiles_on_hot_group(spark):
+    """A made-up group holding most rows, with repeated and spread-out values, against a direct ranking."""
+    import random
+    from lotlens.operators.stats import exact_percentiles
+    rng = random.Random(3)
+    rows = [("hot", float(rng.choice([rng.randint(1, 5000), 100, 100, 250000]))) for _ in range(3000)]
+    rows += [("cold", float(x)) for x in (5, 1, 3)] + [("one", 7.0), ("neg", -2.0), ("neg", 0.0), ("neg", 3.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["n"], r["p10"], r["p50"], r["p90"]) for r in exact_percentiles(df, ["g"], "v").collect()}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        want = tuple(vals[max(1, -(-p * n // 100)) - 1] for p in (10, 50, 90))
+        assert got[g] == (n, *want), g
