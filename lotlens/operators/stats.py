@@ -86,9 +86,8 @@ def exact_percentiles(df: DataFrame, keys: list[str] | tuple[str, ...], value: s
                                                                           Window.currentRow)
     located = inside.withColumn("_at", F.col("_before") + F.sum("_c").over(running)) \
         .filter(F.col("_at") >= F.col("rank"))
-    picked = located.groupBy(*keys, "p").agg(F.first("n").alias("n"), F.min(value).alias("_v"))
-    return picked.groupBy(*keys).agg(
-        F.first("n").alias("n"), *[F.max(F.when(F.col("p") == p, F.col("_v"))).alias(f"p{p}") for p in percents]
+    return located.groupBy(*keys).agg(
+        F.first("n").alias("n"), *[F.min(F.when(F.col("p") == p, v)).alias(f"p{p}") for p in percents]
     )
 
 
