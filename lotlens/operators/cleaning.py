@@ -196,6 +196,9 @@ def typed_columns(profile: CleaningProfile, columns: list[str], carry: tuple[str
 def clean(raw: DataFrame, profile: CleaningProfile, carry: tuple[str, ...] = ()) -> DataFrame:
     """Kept rows of a raw listing table, typed; each input copy stays a row.
 
+    A repeated header row never passes: its price text is the word ``price``,
+    which no price parser reads, so reports built on cleaned rows need no
+    separate header pass (and the scan reads only the columns they use).
     ``carry`` names extra columns (such as a file key) kept as they are.
     """
     return raw.filter(keep_condition(profile)).select(*typed_columns(profile, raw.columns, carry))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lotlens.functions.numeric import format_number
 from lotlens.operators import profiles as P
 from lotlens.operators.cleaning import CleaningProfile, clean, reason_counts, rejected
-from lotlens.operators.headers import drop_repeated_headers
 from lotlens.operators.stats import (
     approx_percentiles,
     exact_percentiles,
@@ -35,7 +34,7 @@ KEYS = ("make_name", "model_name")
 
 def model_stats_report(raw: DataFrame, profile: CleaningProfile = P.MODEL_STATS) -> DataFrame:
     """The report over raw listing text: one row per (make_name, model_name)."""
-    return group_price_stats(clean(drop_repeated_headers(raw), profile), KEYS)
+    return group_price_stats(clean(raw, profile), KEYS)
 
 
 def model_stats_lines(report: DataFrame) -> DataFrame:
@@ -95,19 +94,19 @@ def model_stats_report_local(spark: SparkSession, folder: str) -> DataFrame:
 
 def make_model_stats_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per-model rows, per-make subtotals and a grand total in one roll-up aggregation."""
-    typed = clean(drop_repeated_headers(listings(spark, folder)), P.MODEL_STATS)
+    typed = clean(listings(spark, folder), P.MODEL_STATS)
     return price_stats_rollup(typed)
 
 
 def model_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lower nearest-rank 10th, 50th and 90th price percentiles per make and model."""
-    typed = clean(drop_repeated_headers(listings(spark, folder)), P.MODEL_STATS)
+    typed = clean(listings(spark, folder), P.MODEL_STATS)
     return exact_percentiles(typed, KEYS, "price")
 
 
 def model_price_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Sketch-based price percentiles per make and model, rank error at most n / accuracy."""
-    typed = clean(drop_repeated_headers(listings(spark, folder)), P.MODEL_STATS)
+    typed = clean(listings(spark, folder), P.MODEL_STATS)
     return approx_percentiles(typed, KEYS, "price", accuracy=accuracy)
 
 
@@ -124,7 +123,7 @@ def sample_labels(files: DataFrame) -> DataFrame:
 def model_stats_per_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The report once per delivered sample size, as one grouped aggregation keyed by the label."""
     labels = sample_labels(listing_files(spark, folder)).filter(F.col("sample_label").isNotNull())
-    typed = clean(drop_repeated_headers(listings(spark, folder)), P.MODEL_STATS)
+    typed = clean(listings(spark, folder), P.MODEL_STATS)
     labelled = typed.join(labels, typed["source_file"] == labels["file_name"], "inner")
     return group_price_stats(labelled, ("sample_label",) + KEYS)
 

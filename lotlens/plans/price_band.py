@@ -40,7 +40,7 @@ def banded(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
     if "city" not in raw.columns:
         raw = raw.withColumn("city", F.lit(None).cast("string"))
         profile = profile.with_(city_mode=None)
-    typed = clean(drop_repeated_headers(raw), profile)
+    typed = clean(raw, profile)
     return typed.select("city", "year", price_band(F.col("price")).alias("price_band"),
                         "daysonmarket", "description")
 

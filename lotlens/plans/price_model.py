@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.parse import coerce_int, parse_money, read_decimal, strip_outer_space
-from lotlens.operators.headers import drop_repeated_headers
 from lotlens.session import job_path
 from lotlens.sources.sinks import new_run, stage, write_table
 from lotlens.sources.tables import listings
@@ -35,7 +34,8 @@ CATEGORIES = ("body_type", "fuel_type")
 
 def priced_rows(raw: DataFrame) -> DataFrame:
     """Clean rows with a price: make and model present (trimmed), money price in (0, 1,000,000), year 1900-2025."""
-    rows = drop_repeated_headers(raw).filter(F.col("make_name").isNotNull() & F.col("model_name").isNotNull())
+    # A repeated header row fails the price test below, so no separate header pass is needed.
+    rows = raw.filter(F.col("make_name").isNotNull() & F.col("model_name").isNotNull())
     price = parse_money("price")
     year = coerce_int("year", "truncate")
     typed = rows.select(

@@ -31,7 +31,6 @@ from lotlens.operators.graph import (
     forward_neighbourhoods,
     open_neighbourhoods,
 )
-from lotlens.operators.headers import drop_repeated_headers
 from lotlens.operators.similarity import model_features, similar_pairs
 from lotlens.plans import sql_parts as S
 from lotlens.session import job_path
@@ -44,7 +43,7 @@ GROUP_COLUMNS = ("group_model", "group_members", "group_avg_price", "top_power_m
 
 def features_of(raw: DataFrame, profile: CleaningProfile, rounded: bool) -> DataFrame:
     """Per-model features of the cleaned rows of a raw listing table."""
-    return model_features(clean(drop_repeated_headers(raw), profile), "model_name", rounded)
+    return model_features(clean(raw, profile), "model_name", rounded)
 
 
 def _nodes(features: DataFrame) -> DataFrame:

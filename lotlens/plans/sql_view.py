@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import profiles as P
 from lotlens.operators.cleaning import CleaningProfile, clean
-from lotlens.operators.headers import drop_repeated_headers
 from lotlens.plans import sql_parts as S
 from lotlens.sources.tables import listings
 
@@ -22,7 +21,7 @@ GROUP BY make_name
 def register_cars_view(spark: SparkSession, folder: str, name: str = "cars",
                        profile: CleaningProfile = P.MODEL_STATS) -> DataFrame:
     """Clean the folder's listings and publish them as a temporary view; returns the view's frame."""
-    typed = clean(drop_repeated_headers(listings(spark, folder)), profile)
+    typed = clean(listings(spark, folder), profile)
     typed.createOrReplaceTempView(name)
     return typed
 

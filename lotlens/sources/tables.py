@@ -8,6 +8,7 @@ pruned ``ReadSchema`` in the physical plan).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LISTINGS = "car_listings"
 FILES = "listing_files"
@@ -32,8 +33,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw listing records, every column text as delivered."""
-    return read_table(spark, folder, LISTINGS)
+    """Raw listing records, every column read as text (a no-op for text columns)."""
+    raw = read_table(spark, folder, LISTINGS)
+    return raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
 
 
 def listing_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,7 +75,7 @@ def _start(state: DataFrame, publish: Callable[[DataFrame, int], None], checkpoi
 
 def model_stats_state(stream: DataFrame) -> DataFrame:
     """Partial model statistics per (make, model, year): the streaming state."""
-    typed = clean(drop_repeated_headers(stream), P.MODEL_STATS)
+    typed = clean(stream, P.MODEL_STATS)
     return typed.groupBy("make_name", "model_name", "year").agg(
         F.count(F.lit(1)).alias("n"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
         F.sum(scaled_units("price")).alias("units"), F.count("price").alias("priced"),
@@ -142,7 +142,7 @@ def daily_new_listings_result(spark: SparkSession, out: str) -> DataFrame:
 def start_similar_models(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the components report current, refreshing the staged features and edges per batch."""
-    typed = clean(drop_repeated_headers(listing_stream(spark, source, max_files_per_trigger)), P.SIMILAR_COMPONENTS)
+    typed = clean(listing_stream(spark, source, max_files_per_trigger), P.SIMILAR_COMPONENTS)
     state = feature_sums(typed)
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
