@@ -58,3 +58,10 @@ def test_tokenizers_on_example(spark):
     assert row["b"] == ["the", "great", "great", "and", "don", "miss"]
     assert row["c"] == ["great", "café", "great", "miss"]
     assert F is not None
+
+
+def test_city_test_skipped_without_city_column(spark, small):
+    raw = B.listings(spark, small).drop("city")
+    rows = B.price_band_report(raw).collect()
+    assert rows and all(r["city"] is None for r in rows)
+    assert sum(r["num_auto"] for r in rows) > 0
