@@ -14,6 +14,7 @@ enter the mean, and whether groups without words are kept.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,12 +80,13 @@ def assemble_report(per_word: DataFrame, order: str = "alpha", keep_wordless: bo
         .alias("avg_days_on_market"),
     )
     counts = per_word.filter(F.col("word").isNotNull()).select(*KEYS, "word", "n")
-    top = top_words(counts, KEYS, k=k, order=order)
-    if keep_wordless:
-        joined = stats.join(top, list(KEYS), "left")
-        return joined.select(*KEYS, "num_auto", "avg_days_on_market",
-                             F.coalesce("top3_words", F.array().cast("array<string>")).alias("top3_words"))
-    return stats.join(top, list(KEYS), "inner").select(*KEYS, "num_auto", "avg_days_on_market", "top3_words")
+    top = top_words(counts, KEYS, k=k, order=order).select(*[F.col(c).alias(f"_t_{c}") for c in KEYS],
+                                                            "top3_words")
+    # Null-safe keys: a table without a city column reports a null city.
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in KEYS])
+    joined = stats.join(top, cond, "left" if keep_wordless else "inner")
+    words = F.coalesce("top3_words", F.array().cast("array<string>")) if keep_wordless else F.col("top3_words")
+    return joined.select(*KEYS, "num_auto", "avg_days_on_market", words.alias("top3_words"))
 
 
 def price_band_report(raw: DataFrame, profile: CleaningProfile = P.PRICE_BAND, tokenizer: str = "nonword",
