@@ -1,8 +1,8 @@
 """Model statistics: price range, rounded mean price and model years per make and model.
 
 The report is one cleaning pass fused with the scan and one grouped
-aggregation with a map-side combine.  Variants differ only in their cleaning
-profile.  Jobs write their outputs under the shared work folder and return the
+aggregation with a map-side combine.  The report's flavours differ only in
+their cleaning profile.  Jobs write their outputs under the shared work folder and return the
 written result read back, so the caller's action does not recompute the plan.
 """
 
@@ -78,18 +78,18 @@ def model_stats_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFr
 
 
 def model_stats_report_rdd(spark: SparkSession, folder: str) -> DataFrame:
-    """The report under the RDD variant's cleaning: blank keys dropped, no cap, whole-number years."""
-    return model_stats_report(listings(spark, folder), P.MODEL_STATS_RDD)
+    """The report with blank make or model dropped, no price cap, whole-number years, no shifted-row test."""
+    return model_stats_report(listings(spark, folder), P.MODEL_STATS_BLANK_KEYS)
 
 
 def model_stats_report_mr(spark: SparkSession, folder: str) -> DataFrame:
-    """The report under the MapReduce variant's cleaning, where the word NULL counts as missing."""
-    return model_stats_report(listings(spark, folder), P.MODEL_STATS_MR)
+    """The report where the word NULL also counts as missing and feature signs are not tested."""
+    return model_stats_report(listings(spark, folder), P.MODEL_STATS_NULL_WORDS)
 
 
 def model_stats_report_local(spark: SparkSession, folder: str) -> DataFrame:
-    """The report under the local SQL variant's cleaning: no positive-feature test."""
-    return model_stats_report(listings(spark, folder), P.MODEL_STATS_LOCAL)
+    """The report without the positive horsepower and displacement test."""
+    return model_stats_report(listings(spark, folder), P.MODEL_STATS_ANY_FEATURES)
 
 
 def make_model_stats_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,8 +168,8 @@ _STATS_OUT = (
     f"list_sort(list_distinct(list(y))) AS years_available"
 )
 
-# Reference SQL: the report under the RDD variant's cleaning.
-MODEL_STATS_RDD_SQL = f"""
+# Reference SQL: the report with blank keys dropped, no cap, whole-number years.
+MODEL_STATS_BLANK_KEYS_SQL = f"""
 SELECT mk AS make_name, md AS model_name, {_STATS_OUT}
 FROM (SELECT {S.strip('make_name')} AS mk, {S.strip('model_name')} AS md, {S.money('price')} AS p,
              {S.integral_int('year')} AS y
@@ -185,8 +185,8 @@ _MR_PRESENT = " AND ".join(
     for c in ("make_name", "model_name", "horsepower", "engine_displacement")
 )
 
-# Reference SQL: the report under the MapReduce variant's cleaning.
-MODEL_STATS_MR_SQL = f"""
+# Reference SQL: the report where the word NULL counts as missing.
+MODEL_STATS_NULL_WORDS_SQL = f"""
 SELECT mk AS make_name, md AS model_name, {_STATS_OUT}
 FROM (SELECT {S.strip('make_name')} AS mk, {S.strip('model_name')} AS md, {S.money('price')} AS p,
              {S.trunc_int('year')} AS y
@@ -196,8 +196,8 @@ WHERE p > 0 AND p < 1000000 AND y BETWEEN 1900 AND 2025
 GROUP BY 1, 2
 """
 
-# Reference SQL: the report under the local SQL variant's cleaning.
-MODEL_STATS_LOCAL_SQL = f"""
+# Reference SQL: the report without the positive-feature test.
+MODEL_STATS_ANY_FEATURES_SQL = f"""
 SELECT mk AS make_name, md AS model_name, {_STATS_OUT}
 FROM (SELECT {S.strip('make_name')} AS mk, {S.strip('model_name')} AS md, {S.money('price')} AS p,
              {S.trunc_int('year')} AS y

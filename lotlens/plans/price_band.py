@@ -7,7 +7,7 @@ shuffle is shared by both branches (Spark reuses the exchange).  Top words are
 a ``row_number`` filter per group, which Spark trims before and after the
 shuffle.  The final join is between two group-level tables.
 
-Variants differ in cleaning profile, tokeniser, array order, how missing days
+Flavours differ in cleaning profile, tokeniser, array order, how missing days
 enter the mean, and whether groups without words are kept.
 """
 
@@ -115,13 +115,13 @@ def price_band_job(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def price_band_report_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """MapReduce variant: letter-only words, missing days as 0, wordless groups kept, rank order."""
-    return price_band_report(listings(spark, folder), P.PRICE_BAND_MR, "letters", "rank", keep_wordless=True)
+    """Letter-only words, the word NULL as missing, missing days as 0, wordless groups kept, rank order."""
+    return price_band_report(listings(spark, folder), P.PRICE_BAND_NULL_WORDS, "letters", "rank", keep_wordless=True)
 
 
 def price_band_report_stopworded(spark: SparkSession, folder: str) -> DataFrame:
-    """RDD variant: digit prices, permissive cities, stop words removed, missing days as 0."""
-    return price_band_report(listings(spark, folder), P.PRICE_BAND_RDD, "stopworded", "rank")
+    """Digits-and-dots prices, permissive cities, stop words removed, missing days as 0."""
+    return price_band_report(listings(spark, folder), P.PRICE_BAND_DIGIT_PRICES, "stopworded", "rank")
 
 
 def price_band_report_unbiased(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,9 +144,9 @@ def price_band_word_counts(spark: SparkSession, folder: str, out: str | None = N
 
 
 def rejected_price_band_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Rows the MapReduce price band job skips, with the first check each failed."""
+    """Rows the letter-word price band report skips, with the first check each failed."""
     run = new_run(out or job_path(spark, "rejected_price_band_rows", folder))
-    quarantine = stage(rejected(listings(spark, folder), P.PRICE_BAND_MR_CHECKS), f"{run}/rows")
+    quarantine = stage(rejected(listings(spark, folder), P.PRICE_BAND_NULL_WORD_CHECKS), f"{run}/rows")
     write_table(reason_counts(quarantine), f"{run}/counts")
     for row in spark.read.parquet(f"{run}/counts").collect():
         log.info("skipped %s rows: %s", row["rows"], row["reason"])
@@ -241,7 +241,7 @@ WHERE {_MR_PRESENT}
   AND COALESCE(regexp_full_match({S.strip('city')}, '{S.CITY_STRICT_RE}'), false)
 """
 
-# Reference SQL: the MapReduce variant with letter-only words.
+# Reference SQL: the report with letter-only words.
 PRICE_BAND_LETTERS_SQL = _report_sql(_LETTERS_BANDED_SQL, _LETTERS_WORDS, "rank", "LEFT")
 
 _STOP = ", ".join(f"'{w}'" for w in ("and", "the", "a", "in", "of", "to", "for", "on", "with", "our", "your"))
@@ -258,7 +258,7 @@ WHERE {S.digits('price')} > 0 AND {S.trunc_int('year')} BETWEEN 1900 AND 2025
   AND COALESCE(regexp_full_match(city, '{S.CITY_PERMISSIVE_RE}'), false)
 """
 
-# Reference SQL: the RDD variant with stop words removed.
+# Reference SQL: the report with stop words removed.
 PRICE_BAND_STOPWORDED_SQL = _report_sql(_STOP_BANDED_SQL, _STOP_WORDS, "rank", "INNER")
 
 # Reference SQL: the letter-word report as text lines.
@@ -279,7 +279,7 @@ DESCRIPTION_WORDS_LETTERS_SQL = _WORDS_SQL.format(w=_LETTERS_WORDS, h=S.not_head
 # Reference SQL: description words after stop-word removal.
 DESCRIPTION_WORDS_STOPWORDED_SQL = _WORDS_SQL.format(w=_STOP_WORDS, h=S.not_header())
 
-# Reference SQL: rows the MapReduce price band job skips, with the first failed check.
+# Reference SQL: rows the letter-word report skips, with the first failed check.
 REJECTED_PRICE_BAND_ROWS_SQL = f"""
 SELECT listing_id, source_file, reason FROM (
   SELECT listing_id, source_file, CASE

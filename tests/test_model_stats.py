@@ -10,9 +10,9 @@ from tests.oracle import assert_same_rows
 
 @pytest.mark.parametrize("job, sql", [
     (M.model_stats_job, M.MODEL_STATS_SQL),
-    (M.model_stats_report_rdd, M.MODEL_STATS_RDD_SQL),
-    (M.model_stats_report_mr, M.MODEL_STATS_MR_SQL),
-    (M.model_stats_report_local, M.MODEL_STATS_LOCAL_SQL),
+    (M.model_stats_report_rdd, M.MODEL_STATS_BLANK_KEYS_SQL),
+    (M.model_stats_report_mr, M.MODEL_STATS_NULL_WORDS_SQL),
+    (M.model_stats_report_local, M.MODEL_STATS_ANY_FEATURES_SQL),
     (M.make_model_stats_rollup, M.MAKE_MODEL_ROLLUP_SQL),
     (M.model_price_quantiles, M.MODEL_PRICE_QUANTILES_SQL),
     (M.model_stats_per_sample, M.MODEL_STATS_PER_SAMPLE_SQL),
