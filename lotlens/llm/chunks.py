@@ -57,22 +57,30 @@ class PieceEncoder:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text; none for a null."""
-        pieces = [self._pieces(t) if t else [] for t in texts]
-        distinct = set().union(*pieces)
-        long = {p for p in distinct if len(p) > _LONGEST_CACHED}
-        unknown = list(self.cache.find(distinct - long))
-        self.cache.young.update(zip(unknown, self.encode(unknown), strict=True))
-        known = self.cache.young
-        if long:
-            known = known | dict(zip(long, self.encode(list(long)), strict=True))
-        out = [b"".join([known[p] for p in each]) for each in pieces]
+        known = self.cache.young.get
+        keys = [self._keys(t) if t else [] for t in texts]
+        found = [list(map(known, each)) for each in keys]
+        unknown = {k for each, ids in zip(keys, found) if None in ids for k, i in zip(each, ids) if i is None}
+        new = self._encoded(unknown)
+        out = [b"".join([new[k] if i is None else i for k, i in zip(each, ids)] if None in ids else ids)
+               for each, ids in zip(keys, found)]
         self.cache.turn()
         return out
 
+    def _encoded(self, keys: set) -> dict:
+        """The ids of keys that the young generation lacks; short ones are added to it."""
+        long = {k for k in keys if len(k) > _LONGEST_CACHED or isinstance(k, tuple) and len(k[0]) > _LONGEST_CACHED}
+        missing = [*self.cache.find(keys - long), *long]
+        new = dict(zip(missing, self.encode([k[0] if isinstance(k, tuple) else " " + k for k in missing]), strict=True))
+        self.cache.young.update((k, ids) for k, ids in new.items() if k not in long)
+        return {k: self.cache.young[k] for k in keys - long} | {k: new[k] for k in long}
+
     @staticmethod
-    def _pieces(text: str) -> list[str]:
-        first, *rest = _SAFE_SPACE.split(text) if _UNSAFE_SPACE.search(text) else text.split(" ")
-        return [first, *[" " + p for p in rest]]
+    def _keys(text: str) -> list:
+        """The pieces without the space before them; the first, which has none, in a tuple."""
+        pieces: list = _SAFE_SPACE.split(text) if _UNSAFE_SPACE.search(text) else text.split(" ")
+        pieces[0] = (pieces[0],)
+        return pieces
 
 
 def id_lists(encoded: list[bytes], dtype: np.dtype) -> pa.ListArray:

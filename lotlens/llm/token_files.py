@@ -17,6 +17,7 @@ import functools
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,10 +99,12 @@ def _encoder(tokenizer_json: bytes) -> PieceEncoder:
 
     tokenizer = Tokenizer.from_str(tokenizer_json.decode())
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+    tokenizer.model._resize_cache(0)  # pieces come once each, so the library's own cache only costs time
+    code, dtype = ("H", np.dtype("<u2")) if tokenizer.get_vocab_size() <= 1 << 16 else ("I", np.dtype("<u4"))
     return PieceEncoder(
-        lambda pieces: [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)],
+        lambda pieces: [array(code, e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)],
         dtype.str,
+        generation=600_000,
     )
 
 
