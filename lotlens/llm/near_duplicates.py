@@ -9,8 +9,8 @@ Under a key, members are not paired with each other but with one of them, the on
 that shares the most keys with others: in a group of edited copies this is the text
 closest to all.  Signatures rule out most false candidates, the full sets decide, and
 links grow into components by alternating large-star and small-star steps.  Only where
-members of one key are still in different components are they compared again, each
-with all members of other components, in blocks.
+members of one key are still in different components are they compared again, all
+with all members of other components, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from lotlens.sources.tables import read_table
 SIMILARITY = 80  # per cent of the union
 ROWS, BANDS = 6, 42  # misses a pair at the least similarity once in 300,000
 MARGIN = 0.13  # five standard deviations of the similarity that signatures show
-BLOCK_MEMBERS = 500
+BLOCK_MEMBERS = 1000
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _ODD = 0x9E3779B97F4A7C15
@@ -109,10 +109,8 @@ def _features(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(features, _FEATURES)
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ids whose full sets are similar enough."""
-    spark = docs.sparkSession
-
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingles of the documents with the given ids, written to the shared folder."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
@@ -120,9 +118,13 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 found = [shingles(t).view(np.int64) for t in some["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([some["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = stage(docs.join(needed, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"),
-                 fresh_work_path(spark, "shingles"))
+    return stage(docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"),
+                 fresh_work_path(docs.sparkSession, "shingles"))
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ids whose full sets are similar enough."""
+    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     both = pairs.select("a", "b").join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -144,42 +146,62 @@ def _plausible(pairs: DataFrame) -> DataFrame:
     return pairs.filter(plausible("x", "y")).select("a", "b")
 
 
-def _across(met: DataFrame) -> DataFrame:
-    """Plausible pairs of members of one key that are in different components.
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets are similar enough."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= SIMILARITY * (len(a) + len(b) - shared)
+
 
-    Members are dealt into blocks, and those outside the key's largest component go to
-    every block, so neither a task nor a row holds a whole key.  A block yields for each
-    of them and each other component the likeliest partner, and with it all others
-    unless that one is beyond doubt.
+def _links_across(ids: np.ndarray, component: np.ndarray, signature: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join the components of some documents: one for each two that any link joins.
+
+    Pairs are tried from the likeliest on, and no more once their components are joined.
+    """
+    joined = {c: c for c in component.tolist()}
+
+    def root(c: int) -> int:
+        while joined[c] != c:
+            c = joined[c]
+        return c
+
+    values, counts = np.unique(component, return_counts=True)
+    size, largest, links = np.array([len(s) for s in sets]), values[counts.argmax()], []
+    for i in np.flatnonzero(component != largest):
+        alike = _alike(signature, signature[i])
+        possible = (component != component[i]) & (alike >= SIMILARITY / 100 - MARGIN) \
+            & (100 * np.minimum(size, size[i]) >= SIMILARITY * np.maximum(size, size[i]))
+        for k in sorted(np.flatnonzero(possible), key=lambda k: -alike[k]):
+            a, b = root(int(component[i])), root(int(component[k]))
+            if a != b and _similar(sets[i], sets[k]):
+                joined[a] = b
+                links.append((int(ids[i]), int(ids[k])))
+    return links
+
+
+def _across(docs: DataFrame, met: DataFrame) -> DataFrame:
+    """Links (a, b) between members of one key that are in different components.
+
+    The members of a key are dealt into blocks of bounded size, and every two blocks
+    are compared in a group of their own, so no task holds a whole key.
     """
     parts = met.groupBy("key", "component").agg(F.count("*").alias("n"))
-    keys = parts.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("n"),
-                                    F.count("*").alias("components")).filter("components > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    dealt = met.join(keys.select("key", "largest", blocks.alias("blocks")), "key")
+    blocks = F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int")
+    split = parts.groupBy("key").agg(blocks.alias("blocks"), F.count("*").alias("components")).filter("components > 1")
+    dealt = stage(met.join(split, "key"), fresh_work_path(docs.sparkSession, "split_keys"))
+    full = _full_sets(docs, dealt.select("id").distinct())
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    outside = F.col("component") != F.col("largest")
-    dealt = dealt.select("key", "id", "component", "signature", outside.alias("asks"), own.alias("own"), F.explode(
-        F.when(outside, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))).alias("block"))
+    grouped = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "component", "signature") \
+        .join(full, "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        ids, component, asks = (table[c].to_numpy() for c in ("id", "component", "asks"))
-        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        here = np.flatnonzero(table["own"].to_numpy() == table["block"].to_numpy())
-        pairs = []
-        for i in np.flatnonzero(asks):
-            others = here[component[here] != component[i]]
-            alike = _alike(signature[others], signature[i])
-            likely = alike >= SIMILARITY / 100 - MARGIN
-            for c in np.unique(component[others[likely]]):
-                chosen = np.flatnonzero(likely & (component[others] == c))
-                best = chosen[alike[chosen].argmax()]
-                pairs += [(ids[i], ids[others[k]]) for k in ([best] if alike[best] >= SIMILARITY / 100 + MARGIN else chosen)]
-        found = np.array(pairs, np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(found.min(1, initial=2**62)), pa.array(found.max(1, initial=-2**62))], ["a", "b"])
-
-    return dealt.groupBy("key", "block").applyInArrow(compare, "a long, b long").distinct()
+        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        sets = [s.values.to_numpy().view(np.uint64) for s in table["shingles"]]
+        links = _links_across(table["id"].to_numpy(), table["component"].to_numpy(), signature, sets)
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return grouped.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -215,9 +237,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     placed = met.select("key", "id").join(component, "id", "left").join(signatures, "id") \
         .select("key", "id", F.coalesce("component", "id").alias("component"), "signature")
-    across = stage(_across(placed), f"{work}/across")
+    across = stage(_across(docs, placed), f"{work}/across")
     if not across.isEmpty():
-        component = _components(links.unionByName(_confirmed(docs, across)))
+        component = _components(links.unionByName(across))
     grouped = members.join(component.withColumnRenamed("id", "representative"), "representative", "left")
     group = F.coalesce("component", "representative", "id")
     return grouped.select(F.col("id").alias("doc_id"), "n_shingles", group.alias("component_id"),
