@@ -2,9 +2,7 @@
 
 Reports give means rounded half up to two places.  Averaging doubles and then
 rounding depends on summation order, which differs between partitionings and
-engines, so the mean is taken over integer hundredths instead: the sum is an
-exact decimal and the rounding is integer arithmetic.  For values with at most
-two decimals (prices, whole days, rounded means) the result is exact.
+engines, so means are taken over exact decimal sums instead.
 """
 
 from __future__ import annotations
@@ -13,13 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_EXACT_BELOW = 1e18
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def scaled_units(c: Column | str, places: int = 2) -> Column:
     """The value in integer units of ``10**-places``, as an exact decimal."""
-    return F.round(_col(c) * F.lit(10 ** places)).cast("decimal(20,0)")
+    return F.round(_col(c) * F.lit(10 ** places)).cast("decimal(38,0)")
 
 
 def mean_from_units(total: Column, n: Column, places: int = 2, out_places: int | None = None) -> Column:
@@ -41,11 +42,15 @@ def mean_from_units(total: Column, n: Column, places: int = 2, out_places: int |
 def half_up_mean(c: Column | str, places: int = 2, out_places: int | None = None) -> Column:
     """Aggregate: the mean of a column rounded half up to ``out_places`` (default ``places``) decimals.
 
-    Values are summed exactly in units of ``10**-places``; nulls are skipped and an
-    all-null group gives null.
+    No value is rounded before averaging: values below 1e18 are summed exactly to
+    eight decimals.  A group with a greater one gets the mean of its doubles.
+    Nulls are skipped and an all-null group gives null.
     """
-    units = scaled_units(c, places)
-    return mean_from_units(F.sum(units), F.count(units), places, out_places)
+    value = _col(c).cast("double")
+    summable = F.abs(value) < _EXACT_BELOW
+    mean = F.sum(F.when(summable, value.cast("decimal(27,8)"))) / F.count(value)
+    rounded = F.round(mean, places if out_places is None else out_places).cast("double")
+    return F.when(F.count(value) > 0, F.when(F.bool_and(summable), rounded).otherwise(F.avg(value)))
 
 
 def format_number(c: Column | str) -> Column:

@@ -98,7 +98,7 @@ def price_band_report(raw: DataFrame, profile: CleaningProfile = P.PRICE_BAND, t
 def price_band_lines(report: DataFrame) -> DataFrame:
     """Rows as ``{city} | {year} | {band} | num={n} | avg_days={avg} | top3=['w', …]``."""
     line = F.concat_ws(
-        " | ", F.col("city"), F.col("year").cast("string"), F.col("price_band"),
+        " | ", F.coalesce("city", F.lit("")), F.col("year").cast("string"), F.col("price_band"),
         F.concat(F.lit("num="), F.col("num_auto").cast("string")),
         F.concat(F.lit("avg_days="), format_number("avg_days_on_market")),
         F.concat(F.lit("top3="), quoted_list("top3_words")),

@@ -45,7 +45,7 @@ def priced_rows(raw: DataFrame) -> DataFrame:
         F.coalesce(read_decimal("mileage", trim=True), F.lit(-1.0)).alias("mileage"),
         F.coalesce(read_decimal("horsepower"), F.lit(-1.0)).alias("hp"),
         F.coalesce(read_decimal("engine_displacement"), F.lit(-1.0)).alias("ed"),
-        (F.col("is_new") == "True").cast("double").alias("is_new"),
+        F.coalesce((F.col("is_new") == "True").cast("double"), F.lit(-1.0)).alias("is_new"),
         F.coalesce("body_type", F.lit("unknown")).alias("body_type"),
         F.coalesce("fuel_type", F.lit("unknown")).alias("fuel_type"),
     )
@@ -84,11 +84,12 @@ def encode(rows: DataFrame, by_model: DataFrame, by_make: DataFrame, overall: fl
         .withColumn("year", F.col("year").cast("double"))
 
 
-def pipeline(seed: int = 7) -> Pipeline:
+def pipeline(categories: int, seed: int = 7) -> Pipeline:
+    """The regression over all features; ``categories`` is the most values that a category has."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
     assembler = VectorAssembler(inputCols=list(NUMERIC) + [f"{c}_ix" for c in CATEGORIES], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="residual", maxIter=80, maxDepth=6, stepSize=0.1,
-                       subsamplingRate=0.8, maxBins=64, seed=seed)
+                       subsamplingRate=0.8, maxBins=max(64, categories + 1), seed=seed)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
@@ -106,7 +107,8 @@ def price_estimate_model(spark: SparkSession, folder: str, out: str | None = Non
     by_model = stage(by_model, f"{out}/encodings/model")
     by_make = stage(by_make, f"{out}/encodings/make")
     train_x = encode(train, by_model, by_make, overall).withColumn("residual", F.log("price") - F.col("model_med"))
-    model = pipeline().fit(train_x)
+    categories = max(train.agg(*[F.count_distinct(c) for c in CATEGORIES]).first())
+    model = pipeline(categories).fit(train_x)
     model.write().save(f"{out}/model")
     scored = PipelineModel.load(f"{out}/model").transform(encode(test, by_model, by_make, overall)) \
         .withColumn("predicted", F.exp(F.col("model_med") + F.col("prediction")))

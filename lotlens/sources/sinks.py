@@ -22,6 +22,12 @@ def new_run(base: str, prefix: str = "run") -> str:
     return f"{base.rstrip('/')}/{prefix}={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def _list_dirs(spark: SparkSession, base: str, prefix: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(base)
@@ -32,10 +38,13 @@ def _list_dirs(spark: SparkSession, base: str, prefix: str) -> list[str]:
     return sorted(n for n in names if n.startswith(prefix + "="))
 
 
-def latest_run(spark: SparkSession, base: str, prefix: str = "run") -> str | None:
-    """The newest run folder under ``base``, or None when there is none."""
-    runs = _list_dirs(spark, base, prefix)
-    return f"{base.rstrip('/')}/{runs[-1]}" if runs else None
+def latest_run(spark: SparkSession, base: str, prefix: str = "run", table: str | None = None) -> str | None:
+    """The newest run folder under ``base``, or None when there is none.
+
+    With ``table``, only runs that finished writing this table count.
+    """
+    runs = (f"{base.rstrip('/')}/{name}" for name in reversed(_list_dirs(spark, base, prefix)))
+    return next((run for run in runs if table is None or path_exists(spark, f"{run}/{table}/_SUCCESS")), None)
 
 
 def write_table(df: DataFrame, path: str) -> None:

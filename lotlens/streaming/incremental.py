@@ -19,24 +19,22 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.headers import drop_repeated_headers
 from lotlens.sources.raw_csv import field_by_name, good_records, header_has, malformed_records, parse_drops
-from lotlens.sources.sinks import new_run
+from lotlens.sources.sinks import new_run, path_exists
 
 log = logging.getLogger(__name__)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """A table, or no rows where nothing has been written yet; a table that exists but cannot be read is an error."""
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _run_steps(spark: SparkSession, pending: DataFrame, key: str, order: list[str], out: str,
-               load_step, files_per_step: int, max_steps: int = 100000) -> None:
+               load_step, files_per_step: int) -> None:
     """Load pending keys in order, ``files_per_step`` at a time, logging each step's keys."""
     key_type = pending.schema[key].dataType.simpleString()
     progress = f"{out}/progress"
-    for _ in range(max_steps):
+    while True:
         done = _read_or_empty(spark, progress, f"{key} {key_type}, step string")
         todo = pending.join(done.select(key), key, "left_anti")
         chosen = todo.orderBy(*order).limit(files_per_step).select(key).checkpoint(eager=True)
@@ -45,7 +43,6 @@ def _run_steps(spark: SparkSession, pending: DataFrame, key: str, order: list[st
         step = new_run(f"{out}/steps", prefix="step").rsplit("=", 1)[1]
         load_step(chosen, step)
         chosen.withColumn("step", F.lit(step)).write.mode("append").parquet(progress)
-    raise RuntimeError(f"incremental load did not finish within {max_steps} steps")
 
 
 def _committed(spark: SparkSession, out: str, table: str, schema: str) -> DataFrame:

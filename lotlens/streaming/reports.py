@@ -50,8 +50,8 @@ def snapshot_folder(out: str, batch_id: int) -> str:
 
 
 def current(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published report under ``out``."""
-    folder = latest_run(spark, out, prefix="batch")
+    """The newest report under ``out`` that was written to its end."""
+    folder = latest_run(spark, out, prefix="batch", table="report")
     if folder is None:
         raise FileNotFoundError(f"no report has been published under {out}")
     return spark.read.parquet(f"{folder}/report")
