@@ -167,5 +167,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
     own = docs.select(F.struct("*").alias("_row"), "text", "lang")
-    judged = judge(measure(own), _references(_histograms(docs.select("text", "lang"))))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    measured = stage(measure(own).select("_row", "lang", *counts, "_classes", "_common"), fresh_work_path(docs.sparkSession, "quality"))
+    judged = judge(measured, _references(measured))
     return judged.filter("kept").select("_row.*")
