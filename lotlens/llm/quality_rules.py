@@ -14,6 +14,8 @@ references are aggregated, to one row for each language.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +36,10 @@ CHARACTER_CLASSES = ("space", "upper", "digit", "punctuation", "symbol", "other"
 MAX_CLASS_DISTANCE, CLASS_MIN_WORDS = 0.25, 50
 MAX_WORD_DISTANCE, WORD_MIN_WORDS = 0.28, 200
 
-_SPACE = r"[\x20\x09-\x0D]"
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
 _PUNCTUATION = r""".,;:!?'"()\-"""
-# One letter for each common word, after one for all other words.
-_MARKS = [chr(ord("0") + i) for i in range(len(set(COMMON_WORDS)) + 1)]
+_KNOWN = list(dict.fromkeys(COMMON_WORDS))
+_MARKS = [chr(ord("0") + i) for i in range(len(_KNOWN))]  # one letter for each common word
 
 
 def _left(text: Column | str, pattern: str) -> Column:
@@ -46,31 +48,49 @@ def _left(text: Column | str, pattern: str) -> Column:
 
 
 def _word_array(text: Column) -> Column:
-    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE + "+"))
+    spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), _WHITE_SPACE[1:], text)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _common_marks(words: str) -> Column:
+    """The marks of the common words in an array of words, as one string.
+
+    A word is looked up in a table at its checksum modulo the size of the table, the
+    least size at which no two common words meet.
+    """
+    longest = max(len(w.encode()) for w in _KNOWN)
+    size = next(n for n in count(len(_KNOWN)) if len({crc32(w.encode()) % n for w in _KNOWN}) == len(_KNOWN))
+    at = {crc32(w.encode()) % size: i for i, w in enumerate(_KNOWN)}
+    table = F.array(*[F.lit(_KNOWN[at[i]] if i in at else "") for i in range(size)])
+    marks = F.array(*[F.lit(_MARKS[at[i]] if i in at else "") for i in range(size)])
+
+    def place(word: Column) -> Column:
+        return (F.crc32(word.cast("binary")) % size).cast("int")
+
+    short = F.transform(F.filter(words, lambda w: F.octet_length(w) <= longest), F.lower)
+    return F.array_join(F.transform(short, lambda w: F.when(F.get(table, place(w)) == w, F.get(marks, place(w))).otherwise("")), "")
 
 
 def _histograms(docs: DataFrame) -> DataFrame:
     """Adds ``_text``, ``_words``, ``_classes`` and ``_common`` (counts as arrays)."""
-    known = list(dict.fromkeys(COMMON_WORDS))
-    longest = max(len(w.encode()) for w in known)
     docs = docs.withColumn("_text", F.coalesce("text", F.lit("")))
-    docs = docs.withColumn("_words", _word_array(F.col("_text"))).withColumn("_n_chars", F.length("_text"))
+    # Most characters are small letters and spaces; what else there is gets counted without them.
+    docs = docs.withColumns({"_words": _word_array(F.col("_text")), "_n_chars": F.length("_text"),
+                             "_rest": F.regexp_replace("_text", "[a-z ]+", "")})
     docs = docs.withColumns({
         "_word_chars": F.length(F.array_join("_words", "")),
-        "_upper": _left("_text", r"[^\p{Lu}]+"),
-        "_digit": _left("_text", "[^0-9]+"),
-        "_punctuation": _left("_text", f"[^{_PUNCTUATION}]+"),
-        "_symbol": _left("_text", rf"[\p{{L}}\p{{M}}\p{{Nd}}\s{_PUNCTUATION}]+"),
-        "_marks": F.array_join(F.transform("_words", lambda w: F.when(F.octet_length(w) <= longest, F.substring(
-            F.lit("".join(_MARKS)), F.array_position(F.array(*map(F.lit, known)), F.lower(w)).cast("int") + 1, F.lit(1)))
-            .otherwise(_MARKS[0])), ""),
+        "_upper": _left("_rest", r"[^\p{Lu}]+"),
+        "_digit": _left("_rest", "[^0-9]+"),
+        "_punctuation": _left("_rest", f"[^{_PUNCTUATION}]+"),
+        "_symbol": _left("_rest", rf"[\p{{L}}\p{{M}}\p{{Nd}}\s{_PUNCTUATION}]+"),
+        "_marks": _common_marks("_words"),
     })
     space = F.col("_n_chars") - F.col("_word_chars")
     counted = [space, *map(F.col, ("_upper", "_digit", "_punctuation", "_symbol"))]
     return docs.withColumns({
         "_classes": F.array(*counted, F.greatest(F.lit(0), F.col("_n_chars") - reduce(lambda a, b: a + b, counted))),
-        "_common": F.array(*[F.length("_marks") - F.length(F.replace("_marks", F.lit(m), F.lit(""))) for m in _MARKS]),
+        "_common": F.array(F.size("_words") - F.length("_marks"),
+                           *[F.length("_marks") - F.length(F.replace("_marks", F.lit(m), F.lit(""))) for m in _MARKS]),
     })
 
 
@@ -81,7 +101,7 @@ def _references(counted: DataFrame) -> DataFrame:
     both = F.transform(F.sort_array(F.collect_list(F.struct("at", "n"))), lambda cell: cell["n"])
     classes = len(CHARACTER_CLASSES)
     return sums.groupBy("_lang").agg(both.alias("both")).select(
-        "_lang", F.slice("both", 1, classes).alias("_lang_classes"), F.slice("both", classes + 1, len(_MARKS)).alias("_lang_common"))
+        "_lang", F.slice("both", 1, classes).alias("_lang_classes"), F.slice("both", classes + 1, len(_KNOWN) + 1).alias("_lang_common"))
 
 
 def jensen_shannon(a: Column | str, b: Column | str) -> Column:
@@ -104,16 +124,24 @@ def jensen_shannon(a: Column | str, b: Column | str) -> Column:
 def _repeated_words(docs: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words in three-word windows that occur twice or more.
 
-    Windows are compared by 64-bit hashes within a document.
+    A window is a number: its hash, with its place in the lowest bits, as many as the
+    text needs.  Once sorted, equal windows are neighbours.
     """
-    docs = docs.withColumn("_windows", F.when(F.size("_words") >= 3, F.transform(
-        F.sequence(F.lit(0), F.size("_words") - 3), lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)))))
-    # Only texts in which a window repeats are sorted: equal windows are then neighbours.
+    n = F.greatest(F.size("_words") - 2, F.lit(0))
+    docs = docs.withColumn("_places", F.coalesce(F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(n))) - 1, F.lit(0).cast("long")))
+    docs = docs.withColumn("_windows", F.when(n > 0, F.transform(
+        F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)))))
+    # Only texts in which a window repeats are sorted.
     docs = docs.withColumn("_sorted", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), F.sort_array(
-        F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    repeated = F.filter("_sorted", lambda w, k: F.get("_sorted", k - 1)["h"].eqNullSafe(w["h"]) | F.get("_sorted", k + 1)["h"].eqNullSafe(w["h"]))
-    covered = F.array_distinct(F.flatten(F.transform(repeated, lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2))))
-    return docs.withColumn("n_repeat_words", F.coalesce(F.when(F.col("_sorted").isNotNull(), F.size(covered)), F.lit(0)).cast("long"))
+        F.transform("_windows", lambda h, i: h.bitwiseOR(F.col("_places")) - F.col("_places") + i))))
+
+    def equal(a: Column, b: Column) -> Column:
+        return F.coalesce(a.bitwiseXOR(b).between(0, F.col("_places")), F.lit(False))
+
+    repeated = F.filter("_sorted", lambda w, k: equal(w, F.get("_sorted", k - 1)) | equal(w, F.get("_sorted", k + 1)))
+    places = F.transform(repeated, lambda w: w.bitwiseAND(F.col("_places")))
+    covered = F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(i, i + 1, i + 2))))
+    return docs.withColumn("n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("long"))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -123,11 +151,11 @@ def measure(docs: DataFrame) -> DataFrame:
     characters, symbols and lines equal to an earlier one.  A null text is an empty one.
     """
     measured = _repeated_words(_histograms(docs)).withColumn(
-        "_lines", F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != ""))
+        "_lines", F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)) != ""))
     return measured.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.col("_word_chars").cast("long"),
-        "n_symbols": (F.col("_n_chars") - _left("_text", r"[#*$%&|<>]+")).cast("long"),
+        "n_symbols": (F.length("_rest") - _left("_rest", r"[#*$%&|<>]+")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
     })
 
