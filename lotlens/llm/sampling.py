@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PARTS = 16  # of a label's documents
 
 def hash_remainder(doc_id: Column | str, modulus: int) -> Column:
     """crc32 of the id as text, modulo a number: splits documents into folds."""
@@ -18,9 +19,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     those whose ids have the lowest hashes, so the sample does not depend on how
     the table is partitioned; it is read up to ``max_chars`` characters of a text.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.select("doc_id", "label").distinct() \
-        .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).select("doc_id", "label")
+    chosen = labels.select("doc_id", "label").distinct().withColumn("part", F.pmod(F.hash("doc_id"), F.lit(_PARTS)))
+    for group in (["label", "part"], ["label"]):  # parts first, so that no task gets all rows of a label
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).drop("place")
+    chosen = chosen.select("doc_id", "label")
     texts = docs.filter(F.col("text").isNotNull()).select("doc_id", F.substring("text", 1, max_chars).alias("text"))
     rows = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").collect()  # per_label rows for each label
     return sorted((str(r["label"]), r["text"]) for r in rows)
