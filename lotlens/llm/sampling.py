@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _PARTS = 16  # of a label's documents
 
+
 def hash_remainder(doc_id: Column | str, modulus: int) -> Column:
     """crc32 of the id as text, modulo a number: splits documents into folds."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary") if isinstance(doc_id, str) else doc_id) % modulus
