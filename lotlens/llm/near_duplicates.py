@@ -146,16 +146,13 @@ def _plausible(pairs: DataFrame) -> DataFrame:
     return pairs.filter(plausible("x", "y")).select("a", "b")
 
 
-def _similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted sets are similar enough."""
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * shared >= SIMILARITY * (len(a) + len(b) - shared)
+def _links_across(key: int, side: np.ndarray, ids: np.ndarray, component: np.ndarray, signature: np.ndarray, keys: np.ndarray,
+                  sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join the components of some members of a key: one for each two that any link joins.
 
-
-def _links_across(ids: np.ndarray, component: np.ndarray, signature: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join the components of some documents: one for each two that any link joins.
-
-    Pairs are tried from the likeliest on, and no more once their components are joined.
+    Members of different sides are compared, or all if there is one side.  Two that share
+    several keys are compared under the first of them only.  Pairs are tried from the
+    likeliest on, and no more once their components are joined.
     """
     joined = {c: c for c in component.tolist()}
 
@@ -165,40 +162,54 @@ def _links_across(ids: np.ndarray, component: np.ndarray, signature: np.ndarray,
         return c
 
     values, counts = np.unique(component, return_counts=True)
-    size, largest, links = np.array([len(s) for s in sets]), values[counts.argmax()], []
-    for i in np.flatnonzero(component != largest):
-        alike = _alike(signature, signature[i])
-        possible = (component != component[i]) & (alike >= SIMILARITY / 100 - MARGIN) \
-            & (100 * np.minimum(size, size[i]) >= SIMILARITY * np.maximum(size, size[i]))
-        for k in sorted(np.flatnonzero(possible), key=lambda k: -alike[k]):
+    size, outside, links = np.array([len(s) for s in sets]), component != values[counts.argmax()], []
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes, own = np.split(codes, np.cumsum(size)[:-1]), np.zeros(len(distinct), bool)
+    one_side, place = len(np.unique(side)) == 1, np.arange(len(ids))
+    for i in np.flatnonzero(outside):
+        possible = np.flatnonzero(
+            (component != component[i]) & (~outside | (place > i)) & (one_side | (side != side[i]))
+            & (100 * np.minimum(size, size[i]) >= SIMILARITY * np.maximum(size, size[i])))
+        alike = _alike(signature[possible], signature[i])
+        possible, alike = possible[alike >= SIMILARITY / 100 - MARGIN], alike[alike >= SIMILARITY / 100 - MARGIN]
+        first = keys[i][(keys[possible] == keys[i]).argmax(1)] == key
+        own[codes[i]] = True
+        for k in possible[first][np.argsort(-alike[first], kind="stable")]:
             a, b = root(int(component[i])), root(int(component[k]))
-            if a != b and _similar(sets[i], sets[k]):
-                joined[a] = b
-                links.append((int(ids[i]), int(ids[k])))
+            if a != b:
+                shared = np.count_nonzero(own[codes[k]])
+                if 100 * shared >= SIMILARITY * (size[i] + size[k] - shared):
+                    joined[a] = b
+                    links.append((int(ids[i]), int(ids[k])))
+        own[codes[i]] = False
     return links
 
 
-def _across(docs: DataFrame, met: DataFrame) -> DataFrame:
+def _across(docs: DataFrame, placed: DataFrame, signatures: DataFrame) -> DataFrame:
     """Links (a, b) between members of one key that are in different components.
 
     The members of a key are dealt into blocks of bounded size, and every two blocks
     are compared in a group of their own, so no task holds a whole key.
     """
-    parts = met.groupBy("key", "component").agg(F.count("*").alias("n"))
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int")
     split = parts.groupBy("key").agg(blocks.alias("blocks"), F.count("*").alias("components")).filter("components > 1")
-    dealt = stage(met.join(split, "key"), fresh_work_path(docs.sparkSession, "split_keys"))
-    full = _full_sets(docs, dealt.select("id").distinct())
+    dealt = stage(placed.join(split, "key"), fresh_work_path(docs.sparkSession, "split_keys"))
+    full = _full_sets(docs, dealt.select("id").distinct()).join(signatures, "id")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    # A block meets itself only where x = y.
     grouped = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "component", "signature") \
+        .select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "component") \
         .join(full, "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        sets = [s.values.to_numpy().view(np.uint64) for s in table["shingles"]]
-        links = _links_across(table["id"].to_numpy(), table["component"].to_numpy(), signature, sets)
+        links, side = [], table["own"].to_numpy()
+        if table["x"][0] == table["y"][0] or len(np.unique(side)) > 1:
+            signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
+            keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+            links = _links_across(table["key"][0].as_py(), side, table["id"].to_numpy(), table["component"].to_numpy(),
+                                  signature, keys, [s.values.to_numpy() for s in table["shingles"]])
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return grouped.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
@@ -229,15 +240,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     centre = weighed.groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
     pairs = met.select("key", "id").join(centre, "key").filter("id != centre") \
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    signatures = stage(first.select("id", "signature").join(weight, "id", "left_semi"), f"{work}/signatures")
+    signatures = stage(first.select("id", "signature", "keys").join(weight, "id", "left_semi"), f"{work}/signatures")
     signed = pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a") \
         .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
     links = stage(_confirmed(docs, stage(_plausible(signed), f"{work}/pairs")), f"{work}/links")
     component = _components(links)
 
-    placed = met.select("key", "id").join(component, "id", "left").join(signatures, "id") \
-        .select("key", "id", F.coalesce("component", "id").alias("component"), "signature")
-    across = stage(_across(docs, placed), f"{work}/across")
+    placed = met.select("key", "id").join(component, "id", "left") \
+        .select("key", "id", F.coalesce("component", "id").alias("component"))
+    across = stage(_across(docs, placed, signatures), f"{work}/across")
     if not across.isEmpty():
         component = _components(links.unionByName(across))
     grouped = members.join(component.withColumnRenamed("id", "representative"), "representative", "left")
