@@ -2,10 +2,11 @@
 
 Plan shape.  The cleaned rows are exploded once into their words plus one
 marker element per row, and a single aggregation keyed by (city, year, band,
-word) yields both the row statistics (marker rows) and the word counts; the
-shuffle is shared by both branches (Spark reuses the exchange).  Top words are
-a ``row_number`` filter per group, which Spark trims before and after the
-shuffle.  The final join is between two group-level tables.
+word) yields both the row statistics (marker rows) and the word counts.  These
+counts are written once, and both branches read them, so rows are cleaned and
+split into words a single time.  Top words are a ``row_number`` filter per group,
+which Spark trims before and after the shuffle.  The final join is between two
+group-level tables.
 
 Flavours differ in cleaning profile, tokeniser, array order, how missing days
 enter the mean, and whether groups without words are kept.
@@ -27,7 +28,7 @@ from lotlens.operators.headers import drop_repeated_headers
 from lotlens.operators.words import top_words, top_words_with_counts, word_counts
 from lotlens.plans import sql_parts as S
 from lotlens.plans.quality import price_band
-from lotlens.session import job_path
+from lotlens.session import fresh_work_path, job_path
 from lotlens.sources.sinks import new_run, read_lines, stage, write_lines, write_table
 from lotlens.sources.tables import listings
 
@@ -92,7 +93,8 @@ def assemble_report(per_word: DataFrame, order: str = "alpha", keep_wordless: bo
 def price_band_report(raw: DataFrame, profile: CleaningProfile = P.PRICE_BAND, tokenizer: str = "nonword",
                       order: str = "alpha", keep_wordless: bool = False, k: int = 3) -> DataFrame:
     """One row per (city, year, price_band): num_auto, avg_days_on_market, top words."""
-    return assemble_report(per_word_counts(banded(raw, profile), tokenizer), order, keep_wordless, k)
+    counts = stage(per_word_counts(banded(raw, profile), tokenizer), fresh_work_path(raw.sparkSession, "word_counts"))
+    return assemble_report(counts, order, keep_wordless, k)
 
 
 def price_band_lines(report: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from lotlens.operators.graph import (
 )
 from lotlens.operators.similarity import model_features, similar_pairs
 from lotlens.plans import sql_parts as S
-from lotlens.session import job_path
+from lotlens.session import fresh_work_path, job_path
 from lotlens.sources.sinks import new_run, read_lines, stage, write_lines
 from lotlens.sources.tables import listings
 
@@ -46,6 +46,11 @@ def features_of(raw: DataFrame, profile: CleaningProfile, rounded: bool) -> Data
     return model_features(clean(raw, profile), "model_name", rounded)
 
 
+def _staged_features(spark: SparkSession, folder: str, profile: CleaningProfile, rounded: bool) -> DataFrame:
+    """The features of all listings, written once: pairs and groups read them several times."""
+    return stage(features_of(listings(spark, folder), profile, rounded), fresh_work_path(spark, "features"))
+
+
 def _nodes(features: DataFrame) -> DataFrame:
     return features.select(F.col("model_name").alias("node"))
 
@@ -85,7 +90,7 @@ def component_groups(features: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _component_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    features = features_of(listings(spark, folder), P.SIMILAR_COMPONENTS, rounded=True)
+    features = _staged_features(spark, folder, P.SIMILAR_COMPONENTS, rounded=True)
     edges = distinct_edges(similar_pairs(features, TOLERANCE, "either"))
     return features, edges
 
@@ -132,7 +137,7 @@ def model_features_job(spark: SparkSession, folder: str, out: str | None = None)
 
 def similar_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs within 10% on both unrounded means, measured against the lesser name."""
-    features = features_of(listings(spark, folder), P.SIMILAR_CLOSED, rounded=False)
+    features = _staged_features(spark, folder, P.SIMILAR_CLOSED, rounded=False)
     return similar_pairs(features, TOLERANCE, "first_name")
 
 
@@ -151,7 +156,7 @@ def model_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_neighbourhoods_closed(spark: SparkSession, folder: str) -> DataFrame:
     """Each model (isolated ones too) with itself and all directly similar models."""
-    features = features_of(listings(spark, folder), P.SIMILAR_CLOSED, rounded=False)
+    features = _staged_features(spark, folder, P.SIMILAR_CLOSED, rounded=False)
     edges = similar_pairs(features, TOLERANCE, "first_name")
     return closed_neighbourhoods(edges, _nodes(features)).select(F.col("node").alias("model_name"), "members")
 
@@ -162,7 +167,7 @@ def _explode_groups(groups: DataFrame, key: str) -> DataFrame:
 
 def similar_models_closed(spark: SparkSession, folder: str) -> DataFrame:
     """Closed neighbourhoods, identical sets merged, labelled by their first member."""
-    features = features_of(listings(spark, folder), P.SIMILAR_CLOSED, rounded=False)
+    features = _staged_features(spark, folder, P.SIMILAR_CLOSED, rounded=False)
     edges = similar_pairs(features, TOLERANCE, "first_name")
     sets = closed_neighbourhoods(edges, _nodes(features)).select("members").distinct()
     rows = group_rows(_explode_groups(sets.withColumnRenamed("members", "key").withColumn("members", F.col("key")),
@@ -173,7 +178,7 @@ def similar_models_closed(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_models_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Each model with its similar models of a later name."""
-    features = features_of(listings(spark, folder), P.SIMILAR_FORWARD, rounded=False)
+    features = _staged_features(spark, folder, P.SIMILAR_FORWARD, rounded=False)
     edges = similar_pairs(features, TOLERANCE, "first_name")
     groups = forward_neighbourhoods(edges, _nodes(features)).withColumnRenamed("node", "group_model")
     return group_rows(_explode_groups(groups, "group_model"), features).select(*GROUP_COLUMNS)
@@ -181,7 +186,7 @@ def similar_models_forward(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_models_open(spark: SparkSession, folder: str) -> DataFrame:
     """Each linked model with its neighbours, not itself, on rounded features."""
-    features = features_of(listings(spark, folder), P.SIMILAR_COMPONENTS, rounded=True)
+    features = _staged_features(spark, folder, P.SIMILAR_COMPONENTS, rounded=True)
     edges = similar_pairs(features, TOLERANCE, "first_name")
     groups = open_neighbourhoods(edges).withColumnRenamed("node", "group_model")
     return group_rows(_explode_groups(groups, "group_model"), features).select(*GROUP_COLUMNS)
@@ -189,7 +194,7 @@ def similar_models_open(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_models_open_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Open neighbourhoods with price over all member listings and top model by single listing."""
-    features = features_of(listings(spark, folder), P.SIMILAR_WEIGHTED, rounded=False)
+    features = _staged_features(spark, folder, P.SIMILAR_WEIGHTED, rounded=False)
     edges = similar_pairs(features, TOLERANCE, "first_name")
     groups = open_neighbourhoods(edges).withColumnRenamed("node", "group_model")
     return group_rows(_explode_groups(groups, "group_model"), features, price="listings", top="max_hp") \

@@ -34,6 +34,13 @@ def test_reports_run_without_python(spark, small, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_price_bands_clean_and_split_rows_once(spark, small):
+    rows = price_band.banded(model_stats.listings(spark, small), P.PRICE_BAND_NULL_WORDS)
+    plan = _plan(price_band.per_word_counts(rows, "letters"))
+    assert plan.count("FileScan") == 1 and plan.count("Generate ") == 1
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(quality.positive_feature_rows(spark, small))
     assert "ReadSchema: struct<horsepower:string,engine_displacement:string,source_file:string>" in plan
