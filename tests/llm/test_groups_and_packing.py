@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from lotlens.llm import near_duplicates, packing
 from tests.llm.test_text_operators import ODD_TEXTS, documents
 
@@ -13,6 +15,35 @@ def _set(text):
     return set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} if words else set()
 
 
+def _groups(n, links):
+    group = list(range(n))
+    for a, b in links:
+        least, other = sorted((group[a], group[b]))
+        group = [least if g == other else g for g in group]
+    return group
+
+
+def test_blocks_of_a_key_join_all_that_links_join():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 63, 80, np.int64).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[i:], rng.integers(0, 1 << 63, i, np.int64).astype(np.uint64)])) for i in range(0, 40, 3)]
+    n = len(sets)
+    ids, side, keys = np.arange(n), np.arange(n) % 2, np.tile([7, 8], (n, 1))
+    signature = np.array([near_duplicates.minima(s).astype(np.uint8) for s in sets])
+
+    def links(key):
+        found = []
+        for sides in ([0], [1], [0, 1]):
+            m = np.flatnonzero(np.isin(side, sides))
+            found += near_duplicates._links_across(key, side[m], ids[m], ids[m], signature[m], keys[m], [sets[i] for i in m])
+        return found
+
+    similar = [(i, j) for i in range(n) for j in range(i) if 100 * len({*sets[i]} & {*sets[j]}) >= 80 * len({*sets[i]} | {*sets[j]})]
+    assert 1 < len(set(_groups(n, similar))) < n
+    assert _groups(n, links(7)) == _groups(n, similar)
+    assert links(8) == []
+
+
 def test_groups_equal_all_pairs(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(400)]
