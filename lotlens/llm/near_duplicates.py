@@ -1,6 +1,6 @@
 """Groups of near-equal documents by MinHash.
 
-A document is its set of two-word shingles.  Universal hash functions give the
+A document is its set of shingles, runs of a few words.  Universal hash functions give the
 minima of each set, and bands of minima are the keys under which similar sets meet.
 Documents with the same set are one class from the start, so copies cost nothing
 further.
@@ -30,6 +30,7 @@ from lotlens.sources.sinks import stage
 from lotlens.sources.tables import read_table
 
 SIMILARITY = 80  # per cent of the union
+SHINGLE_WORDS = 5
 ROWS, BANDS = 6, 42  # misses a pair at the least similarity once in 300,000
 MARGIN = 0.13  # five standard deviations of the similarity that signatures show
 BLOCK_MEMBERS = 1000
@@ -61,11 +62,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """The distinct two-word shingles of a text as sorted 64-bit hashes.
+def shingles(text: str | None, n_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The distinct runs of ``n_words`` words in a text as sorted 64-bit hashes.
 
-    Words are separated by ASCII white space, and A-Z count as a-z.  A text of one
-    word has that word as its only shingle; one without words has none.
+    Words are separated by ASCII white space, and A-Z count as a-z.  A text of fewer
+    words has all of them as its only shingle; one without words has none.
     """
     data = np.frombuffer((text or "").encode(errors="replace").lower(), np.uint8)
     space = np.concatenate([[True], _SPACES[data], [True]])
@@ -76,7 +77,11 @@ def shingles(text: str | None) -> np.ndarray:
     power, inverse = _powers(1 << max(12, len(data).bit_length()))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)])])
     words = _mixed((total[ends] - total[starts]) * inverse[starts])
-    return np.unique(_mixed(words[:-1] * np.uint64(3) + _mixed(words[1:])) if len(words) > 1 else words)
+    n_words = min(n_words, len(words))
+    runs = words[n_words - 1:]
+    for k in range(n_words - 2, -1, -1):
+        runs = _mixed(words[k:k + len(runs)] * np.uint64(3) + _mixed(runs))
+    return np.unique(runs)
 
 
 def minima(hashes: np.ndarray) -> np.ndarray:
@@ -89,13 +94,13 @@ def minima(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
-def _features(docs: DataFrame) -> DataFrame:
+def _features(docs: DataFrame, n_words: int) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.random.default_rng(6).integers(1, 1 << 62, (1, ROWS), np.int64).astype(np.uint64) | np.uint64(1)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                sets = [shingles(t) for t in some["text"].to_pylist()]
+                sets = [shingles(t, n_words) for t in some["text"].to_pylist()]
                 least = np.array([minima(s) for s in sets]).reshape(len(sets), BANDS, ROWS)
                 keys = _mixed((_mixed(least.astype(np.uint64) + np.uint64(1)) * weights).sum(2) + np.arange(BANDS, dtype=np.uint64) * _MIX)
                 yield pa.RecordBatch.from_arrays([
@@ -109,22 +114,22 @@ def _features(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(features, _FEATURES)
 
 
-def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
     """The shingles of the documents with the given ids, written to the shared folder."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                found = [shingles(t).view(np.int64) for t in some["text"].to_pylist()]
+                found = [shingles(t, n_words).view(np.int64) for t in some["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([some["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     return stage(docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"),
                  fresh_work_path(docs.sparkSession, "shingles"))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(docs: DataFrame, pairs: DataFrame, n_words: int) -> DataFrame:
     """The pairs (a, b) of ids whose full sets are similar enough."""
-    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), n_words)
     both = pairs.select("a", "b").join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -185,7 +190,7 @@ def _links_across(key: int, side: np.ndarray, ids: np.ndarray, component: np.nda
     return links
 
 
-def _across(docs: DataFrame, placed: DataFrame, signatures: DataFrame) -> DataFrame:
+def _across(docs: DataFrame, placed: DataFrame, signatures: DataFrame, n_words: int) -> DataFrame:
     """Links (a, b) between members of one key that are in different components.
 
     The members of a key are dealt into blocks of bounded size, and every two blocks
@@ -195,7 +200,7 @@ def _across(docs: DataFrame, placed: DataFrame, signatures: DataFrame) -> DataFr
     blocks = F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int")
     split = parts.groupBy("key").agg(blocks.alias("blocks"), F.count("*").alias("components")).filter("components > 1")
     dealt = stage(placed.join(split, "key"), fresh_work_path(docs.sparkSession, "split_keys"))
-    full = _full_sets(docs, dealt.select("id").distinct()).join(signatures, "id")
+    full = _full_sets(docs, dealt.select("id").distinct(), n_words).join(signatures, "id")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     # A block meets itself only where x = y.
     grouped = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
@@ -215,8 +220,8 @@ def _across(docs: DataFrame, placed: DataFrame, signatures: DataFrame) -> DataFr
     return grouped.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Link documents whose shingle sets share at least 80% of their union.
+def near_duplicate_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Link documents whose sets of ``n_words``-word shingles share at least 80% of their union.
 
     Takes ``doc_id`` and ``text``; returns one row for each row, with ``doc_id``,
     ``n_shingles``, ``component_id`` (the least doc_id that links lead to) and ``kept``,
@@ -227,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work = fresh_work_path(spark, "near_duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    features = stage(_features(docs), f"{work}/features")
+    features = stage(_features(docs, n_words), f"{work}/features")
     classes = features.filter("n_shingles > 0 and id is not null").groupBy("class").agg(F.min("id").alias("representative"))
     members = stage(features.select("id", "n_shingles", "class").join(classes, "class", "left"), f"{work}/members")
     first = features.join(classes.withColumnRenamed("representative", "id"), ["class", "id"], "left_semi").dropDuplicates(["id"])
@@ -243,12 +248,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signatures = stage(first.select("id", "signature", "keys").join(weight, "id", "left_semi"), f"{work}/signatures")
     signed = pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a") \
         .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
-    links = stage(_confirmed(docs, stage(_plausible(signed), f"{work}/pairs")), f"{work}/links")
+    links = stage(_confirmed(docs, stage(_plausible(signed), f"{work}/pairs"), n_words), f"{work}/links")
     component = _components(links)
 
     placed = met.select("key", "id").join(component, "id", "left") \
         .select("key", "id", F.coalesce("component", "id").alias("component"))
-    across = stage(_across(docs, placed, signatures), f"{work}/across")
+    across = stage(_across(docs, placed, signatures, n_words), f"{work}/across")
     if not across.isEmpty():
         component = _components(links.unionByName(across))
     grouped = members.join(component.withColumnRenamed("id", "representative"), "representative", "left")
@@ -262,8 +267,8 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"))
+    """The near-duplicate group of every document, by its word pairs."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), n_words=2)
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:

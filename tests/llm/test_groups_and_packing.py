@@ -5,14 +5,15 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from lotlens.llm import near_duplicates, packing
 from tests.llm.test_text_operators import ODD_TEXTS, documents
 
 
-def _set(text):
+def _set(text, n_words):
     words = (text or "").split()
-    return set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} if words else set()
+    return {tuple(words[i:i + n_words]) for i in range(max(1, len(words) - n_words + 1))} if words else set()
 
 
 def _groups(n, links):
@@ -44,7 +45,8 @@ def test_blocks_of_a_key_join_all_that_links_join():
     assert links(8) == []
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("n_words", [2, 5])
+def test_groups_equal_all_pairs(spark, n_words):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(400)]
     texts = ["one two three four five six", "ONE two three four five six", "one  two\tthree four five six", "solo", "solo", "", None]
@@ -55,23 +57,33 @@ def test_groups_equal_all_pairs(spark):
             for _ in range(edits):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(" ".join(copy))
-    sets = [_set(t.lower() if t else t) for t in texts]
+    sets = [_set(t.lower() if t else t, n_words) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
                 least, other = sorted((group[i], group[j]))
                 group = [least if g == other else g for g in group]
-    rows = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts), n_words).collect()
     assert len(rows) == len(texts) + 1
     for r in rows:
         if r["doc_id"] is not None:
             assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), group[r["doc_id"]])
             assert r["kept"] == (r["doc_id"] == r["component_id"])
     docs = documents(spark, texts)
-    kept = near_duplicates.one_of_each_group(docs)
-    assert kept.columns == docs.columns and kept.count() == len(set(group)) + 1
-    assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
+    if n_words == 5:
+        kept = near_duplicates.one_of_each_group(docs)
+        assert kept.columns == docs.columns and kept.count() == len(set(group)) + 1
+    assert near_duplicates.near_duplicate_groups(docs.limit(0), n_words).count() == 0
+
+
+def test_texts_alike_in_word_pairs_only_both_stay(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = ["new" if i % 20 == 10 else w for i, w in enumerate(words)]
+    pairs, fives = [[_set(" ".join(t), n) for t in (words, edited)] for n in (2, 5)]
+    assert len(pairs[0] & pairs[1]) >= 0.8 * len(pairs[0] | pairs[1]) and len(fives[0] & fives[1]) < 0.8 * len(fives[0] | fives[1])
+    docs = documents(spark, [" ".join(words), " ".join(edited)])
+    assert near_duplicates.one_of_each_group(docs).count() == 3
 
 
 def test_every_token_is_packed_once(spark):
