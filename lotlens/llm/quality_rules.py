@@ -5,7 +5,7 @@ which of the commonest words they are, if any.  The references are the same
 histograms over all documents of its language.  A document whose Jensen-Shannon
 distance from either reference is too great is rejected: text in capitals,
 tables, word lists, markup.  Short documents stray from a reference by chance, so
-each distance counts only from a minimum length on.
+more distance is allowed between words the fewer there are.
 
 Everything is column expressions, evaluated row by row without a shuffle; only the
 references are aggregated, to one row for each language.
@@ -34,7 +34,8 @@ COMMON_WORDS = (
 CHARACTER_CLASSES = ("space", "upper", "digit", "punctuation", "symbol", "other")
 
 MAX_CLASS_DISTANCE, CLASS_MIN_WORDS = 0.25, 50
-MAX_WORD_DISTANCE, WORD_MIN_WORDS = 0.28, 200
+MAX_WORD_DISTANCE, FULL_WORDS = 0.28, 200
+WORD_SAMPLING = 3.0  # by chance, the squared distance grows with 1 / words
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _PUNCTUATION = r""".,;:!?'"()\-"""
@@ -160,6 +161,11 @@ def measure(docs: DataFrame) -> DataFrame:
     })
 
 
+def allowed_word_distance(n_words: Column) -> Column:
+    """The greatest word distance of a good text: wider below ``FULL_WORDS`` words, by what sampling adds."""
+    return F.sqrt(MAX_WORD_DISTANCE ** 2 + WORD_SAMPLING * F.greatest(F.lit(0.0), 1 / n_words - 1 / FULL_WORDS))
+
+
 def judge(measured: DataFrame, references: DataFrame) -> DataFrame:
     """Adds the verdicts to measured documents.
 
@@ -175,7 +181,7 @@ def judge(measured: DataFrame, references: DataFrame) -> DataFrame:
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     })
     strays = ((F.col("n_words") >= CLASS_MIN_WORDS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) \
-        | ((F.col("n_words") >= WORD_MIN_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE))
+        | (F.col("word_distance") > allowed_word_distance(F.col("n_words")))
     return judged.withColumn("kept", ~(F.col("base_failed") | F.coalesce(strays, F.lit(False))))
 
 
