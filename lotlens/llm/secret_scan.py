@@ -2,7 +2,8 @@
 
 Three patterns find assigned credentials, access key ids and long hexadecimal
 strings.  Other candidates are long strings near a sensitive word such as
-``secret`` or ``auth``.  A compressor primed with common code and identifiers
+``secret`` or ``auth``, before or after it, and those that adjoin a reported one:
+lines of a key, parts of a token.  A compressor primed with common code and identifiers
 first gets the text around a candidate, then the same with the candidate; the
 bytes it adds are its novelty.  Words, paths and names compress well; random
 keys hardly do, and those are reported.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 import zstandard
@@ -23,7 +25,9 @@ from lotlens.sources.tables import read_table
 KINDS = ("assign", "access", "hex", "novel")
 NOVEL_SHARE = 0.7  # added compressed bytes for each byte of a candidate
 CONTEXT_CHARS = 200
-REACH_CHARS = 80  # from a sensitive word to a candidate
+REACH_CHARS = 80  # between a sensitive word and a candidate
+CONTINUED_SHARE = 0.6  # enough for what continues a secret: single lines of a random key fall just below the other share
+ADJOINING_CHARS = 16  # between parts of one secret: line breaks, quotes, indentation
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -34,6 +38,8 @@ _SENSITIVE_WORDS = ("secret", "token", "passw", "pwd", "credential", "auth", "be
                     "api key", "access key", "signature")
 _SENSITIVE = re.compile("|".join(_SENSITIVE_WORDS), re.I | re.A)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# What is too short for a candidate but ends a secret: parts after dots, and the last line of a key.
+_REST = re.compile(r"(?:\.[A-Za-z0-9_-]{1,19}(?![A-Za-z0-9+/_=-]))+|(?:\s|\\[nr])+[A-Za-z0-9+/=]{1,19}(?=(?:\s|\\[nr])*-----END)")
 
 # What surrounds secrets in source code and configuration, and is none.
 _CODE = (
@@ -62,6 +68,54 @@ def novelty(text: str, start: int, end: int) -> float:
     return (size[1] - size[0]) / len(part.encode(errors="replace"))
 
 
+def _meets(spans: list[tuple[int, int]], start: int, end: int, reach: int) -> bool:
+    """Whether one of some ascending spans is at most ``reach`` characters away; -1 asks for a common character."""
+    at = bisect_left(spans, start - reach, key=lambda s: s[1])
+    return at < len(spans) and spans[at][0] <= end + reach
+
+
+def _novel(text: str, patterns: list[list[tuple[int, int]]]) -> list[tuple[int, int]]:
+    """Spans of novel candidates in a sensitive context that overlap no span found by pattern.
+
+    What is reported carries the context on to the candidates that adjoin it, in both directions.
+    """
+    words = [m.span() for m in _SENSITIVE.finditer(text)]
+    candidates = [m.span() for m in _CANDIDATE.finditer(text)]
+    share: dict[tuple[int, int], float] = {}
+    secret: dict[tuple[int, int], tuple[int, int]] = {}  # candidate: what of it is reported
+
+    def overlaps(start: int, end: int) -> bool:
+        return any(_meets(spans, start, end, -1) for spans in patterns)
+
+    def measured(start: int, end: int) -> float:
+        if (start, end) not in share:
+            share[start, end] = novelty(text, start, end)
+        return share[start, end]
+
+    for order in (candidates, candidates[::-1]):
+        last = None
+        for start, end in order:
+            continued = last is not None and max(start - last[1], last[0] - end) <= ADJOINING_CHARS
+            if not continued and not _meets(words, start, end, REACH_CHARS):
+                continue
+            if overlaps(start, end):
+                last = start, end
+                continue
+            if (start, end) not in secret:
+                word = _SENSITIVE.search(text, start, end)  # a name may stand before the value
+                for at in (start, word.start() if word else start):
+                    if end - at >= 20 and measured(at, end) >= (CONTINUED_SHARE if continued else NOVEL_SHARE):
+                        secret[start, end] = at, end
+                        break
+            if (start, end) in secret:
+                last = start, end
+    spans = []
+    for start, end in sorted(secret.values()):
+        rest = _REST.match(text, end)
+        spans.append((start, rest.end() if rest and not overlaps(end, rest.end()) else end))
+    return spans
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """All spans as (kind, start, end, start of the value), by start and then kind.
 
@@ -79,15 +133,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     if b"\1" * 16 in text.encode(errors="replace").translate(_HEX_MARKS):
         found += [("hex", *m.span(), m.start()) for m in _HEX.finditer(text)]
     if any(w in lower for w in _SENSITIVE_WORDS):
-        taken = [(s, e) for _, s, e, _ in found]
-        reached = 0
-        for word in _SENSITIVE.finditer(text):
-            for m in _CANDIDATE.finditer(text, max(word.start(), reached)):
-                if m.start() > word.end() + REACH_CHARS:
-                    break
-                reached = m.end()
-                if all(m.end() <= s or e <= m.start() for s, e in taken) and novelty(text, *m.span()) >= NOVEL_SHARE:
-                    found.append(("novel", *m.span(), m.start()))
+        patterns = [[(s, e) for k, s, e, _ in found if k == kind] for kind in KINDS[:3]]
+        found += [("novel", start, end, start) for start, end in _novel(text, patterns)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
