@@ -181,6 +181,16 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
     return ids(text)
 
 
+def count_tokens(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """How many ids :func:`encode` gives a text column, without handing them over."""
+    @F.arrow_udf("long")
+    def counts(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(rank_file, pattern)
+        return pa.array([len(ids) // encoder.dtype.itemsize for ids in encoder(texts.to_pylist())], pa.int64())
+
+    return counts(text)
+
+
 def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that an array of token ids stands for; none for a null or empty array."""
     @F.arrow_udf("binary")

@@ -21,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.llm.byte_bpe import count_tokens, read_vocabulary
+from lotlens.session import fresh_work_path
+from lotlens.sources.sinks import stage
 from lotlens.sources.tables import read_table
 
 LENGTHS = (2_048, 4_096, 8_192, 16_384, 32_768)
@@ -98,10 +101,16 @@ def pack_documents(docs: DataFrame, size: str = "size", lengths: tuple[int, ...]
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack the texts of documents for a byte-level model: one token for each byte of UTF-8."""
-    return pack_documents(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.octet_length("text").alias("size")))
+    """Pack the texts of documents by their tokens in the multilingual BPE vocabulary.
+
+    Texts are encoded once; the counts are written, and packing reads them.
+    """
+    n_tokens = count_tokens(F.col("text"), read_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    counted = stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), n_tokens.alias("n_tokens")),
+                    fresh_work_path(docs.sparkSession, "token_counts"))
+    return pack_documents(counted, "n_tokens")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into training sequences by its bytes."""
+    """Every document packed into training sequences by its tokens."""
     return pack_texts(read_table(spark, folder, "documents"))

@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+import tiktoken
 
-from lotlens.llm import near_duplicates, packing
+from lotlens.llm import byte_bpe, near_duplicates, packing
 from tests.llm.test_text_operators import ODD_TEXTS, documents
 
 
@@ -87,8 +88,11 @@ def test_texts_alike_in_word_pairs_only_both_stay(spark):
 
 
 def test_every_token_is_packed_once(spark):
-    docs = documents(spark, [*ODD_TEXTS, "x" * 70_000])
-    placed, whole = {}, {r["doc_id"]: len((r["text"] or "").encode()) for r in docs.collect()}
+    ranks = byte_bpe.read_ranks(byte_bpe.read_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    docs = documents(spark, [*ODD_TEXTS, "x" * 70_000, "several words " * 35_000])
+    placed, whole = {}, {r["doc_id"]: len(library.encode_ordinary(r["text"] or "")) for r in docs.collect()}
+    assert max(whole.values()) > 2 * max(packing.LENGTHS)
     for r in packing.pack_texts(docs).collect():
         assert r["used"] == sum(s["length"] for s in r["segments"]) <= r["capacity"]
         assert r["capacity"] == min(x for x in packing.LENGTHS if x >= r["used"])
