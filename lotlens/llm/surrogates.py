@@ -1,13 +1,15 @@
 """Personal data replaced by consistent surrogates.
 
-E-mail addresses, phone numbers, payment cards, IP addresses and names after a
-title are found by pattern.  Each is read as a number written in the alphabet of
+E-mail addresses, phone numbers, payment cards and IP addresses are found by
+pattern, names after a title or by a common first name, and then every further
+mention of a part of a name.  Each is read as a number written in the alphabet of
 its own format: digits stay digits, vowels stay vowels of the same script and
 case, punctuation stays where it is.  A keyed permutation maps this number to
 another of the same format.  So one entity gets the same surrogate everywhere,
 without a table of all entities, two entities never share one, and no entity is
-its own surrogate.  First names move within their gender; other names keep their
-last letter, which often tells it.
+its own surrogate.  Names are replaced part by part, so a surname stays the same
+with and without a first name.  First names move within their gender; other names
+keep their last letter, which often tells it.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.llm.quality_rules import COMMON_WORDS
 from lotlens.sources.tables import read_table
 
 # Common first names by gender; a name is replaced by another of its line.
@@ -32,6 +35,7 @@ FIRST_NAMES = (
 )
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra",
           "г-н", "г-жа")
+PARTICLES = ("von", "van", "der", "den", "de", "del", "della", "di", "da", "du", "la", "le")  # before a surname; they stay
 # Letters that may take each other's place: vowels and consonants of each script.
 LETTERS = (
     "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûüýÿœ", "çñšžß",
@@ -44,7 +48,14 @@ _IP = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0
 _CARD = re.compile(r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)", re.A)
 _PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\w)"
                     r"|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)", re.A)
-_NAME = re.compile(rf"(?:(?<=\W)|\A)(?:{'|'.join(TITLES)})\.?[ ]([^\W\d_]+(?:[ -][^\W\d_]+)?)")
+_FIRST = {name: line.split() for line in FIRST_NAMES for name in line.split()}
+_WORD = r"[^\W\d_]+(?:['’][A-Z][^\W\d_]+)?"
+_SURNAME = rf"(?:(?:{'|'.join(PARTICLES)})[ ])*{_WORD}(?:-{_WORD})?(?![^\W\d_]|@)"
+_FULL_NAME = rf"(?:{'|'.join(_FIRST)})(?:[ -](?:{'|'.join(_FIRST)}|[^\W\d_]\.))*[ -]{_SURNAME}"
+_NAMED = re.compile(_FULL_NAME)
+_TITLED = re.compile(rf"(?:(?<=\W)|\A)(?:{'|'.join(TITLES)})\.?[ ]({_FULL_NAME}|{_SURNAME}(?:[ ]{_SURNAME})?)")
+_WORDS = re.compile(_WORD)
+_BETWEEN = re.compile(r"([ .-]+)")
 _ROUNDS = 6
 
 
@@ -127,47 +138,83 @@ def _phone(text: str, key: bytes) -> str:
     return code + same_format(text[len(code):], key)
 
 
-def _name(text: str, key: bytes) -> str:
-    first, *rest = re.split(r"([ -])", text)
-    for line in FIRST_NAMES:
-        if rest and first in (names := line.split()):
-            return names[permuted(names.index(first), len(names), key)] + "".join(rest[:-1]) + same_format(rest[-1], key)
-    return "".join(same_format(p[:-1], key) + p[-1] if len(p) > 1 else p for p in (first, *rest))
+def _name_part(text: str, key: bytes) -> str:
+    """A first name for a first name, and for any other part one that is none."""
+    if names := _FIRST.get(text):
+        return names[permuted(names.index(text), len(names), key)]
+    new = same_format(text[:-1], key) + text[-1]
+    while new in _FIRST or new in PARTICLES:
+        new = same_format(new[:-1], key) + new[-1]
+    return new
 
 
-_MAKE: dict[str, Callable[[str, bytes], str]] = dict(zip(KINDS, (_email, _ip, _card, _phone, _name), strict=True))
+_MAKE: dict[str, Callable[[str, bytes], str]] = dict(zip(KINDS, (_email, _ip, _card, _phone, _name_part), strict=True))
+
+
+def _without_small_words(name: str) -> str:
+    """A name without the words in small letters after its last capital one."""
+    parts = _BETWEEN.split(name)
+    capital = [i for i in range(0, len(parts), 2) if parts[i] and not parts[i][0].islower()]
+    return "".join(parts[:capital[-1] + 1]) if capital else name
+
+
+def _find_names(text: str) -> list[tuple[int, int]]:
+    """Spans of names and of further mentions of their parts; they can overlap."""
+    found = []
+    if any(f"{t} " in text or f"{t}. " in text for t in TITLES):
+        found += [(m.start(1), m.start(1) + len(_without_small_words(m[1]))) for m in _TITLED.finditer(text)]
+    for m in _NAMED.finditer(text):
+        name = _without_small_words(m[0])
+        if _BETWEEN.search(name) and not text[max(0, m.start() - 1):m.start()].isalpha():
+            found.append((m.start(), m.start() + len(name)))
+    parts = {p for start, end in found for p in _BETWEEN.split(text[start:end])[::2]}
+    parts = {p for p in parts if len(p) > 1 and not p[0].islower() and p.lower() not in COMMON_WORDS}
+    return found + [m.span() for m in _WORDS.finditer(text) if m[0] in parts] if parts else found
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Spans of personal data as (start, end, kind), ascending and apart."""
     found = [(*m.span(), "email") for m in _EMAIL.finditer(text)] if "@" in text else []
     found += [(*m.span(), kind) for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)) for m in pattern.finditer(text)]
-    if any(f"{t} " in text or f"{t}. " in text for t in TITLES):
-        found += [(*m.span(1), "name") for m in _NAME.finditer(text)]
+    found += [(start, end, "name") for start, end in _find_names(text)]
     kept, end = [], 0
-    for span in sorted(found, key=lambda s: (s[0], KINDS.index(s[2]))):
+    for span in sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), -s[1])):
         if span[0] >= end:
             kept.append(span)
             end = span[1]
     return kept
 
 
-def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
-    """The text with surrogates, and each distinct (kind, entity, surrogate).
+def _one_to_one(entities: set[str], make: Callable[[str], str]) -> dict[str, str]:
+    """A surrogate for each entity of a text, no two alike.
 
-    A surrogate that is itself an entity of the text would mix two up, so the
-    permutation goes on from it until it meets none.
+    One that is itself an entity of the text would mix two up, so the permutation
+    goes on from it until it meets one that is neither in the text nor taken.  If
+    the format has none left, the entities of the text change places.
     """
+    surrogate = {entity: make(entity) for entity in sorted(entities)}
+    taken = set(surrogate.values()) - entities
+    for entity, new in surrogate.items():
+        if new in entities:
+            for _ in range(2 * len(entities)):
+                new = make(new)
+                if new not in entities and new not in taken:
+                    surrogate[entity] = new
+                    taken.add(new)
+                    break
+    return surrogate
+
+
+def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
+    """The text with surrogates, and each distinct (kind, entity, surrogate)."""
     spans = find_entities(text)
     entities = {(kind, text[start:end]) for start, end, kind in spans}
     surrogate: dict[tuple[str, str], str] = {}
-    for kind, entity in sorted(entities):
-        new = _MAKE[kind](entity, key)
-        for _ in range(len(entities)):
-            if (kind, new) not in entities:
-                break
-            new = _MAKE[kind](new, key)
-        surrogate[kind, entity] = new
+    for kind in sorted({k for k, _ in entities}):
+        own = {e for k, e in entities if k == kind}
+        parts = {p for e in own for p in _BETWEEN.split(e)[::2] if len(p) > 1 and p not in PARTICLES} if kind == "name" else own
+        new = _one_to_one(parts, lambda e, make=_MAKE[kind]: make(e, key))
+        surrogate |= {(kind, e): "".join(new.get(p, p) for p in _BETWEEN.split(e)) if kind == "name" else new[e] for e in own}
     parts, at = [], 0
     for start, end, kind in spans:
         parts += [text[at:start], surrogate[kind, text[start:end]]]
