@@ -20,6 +20,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _GROUP_BITS = 8
 _BLOCK_BYTES = 1 << 18  # of matches that share a queue
+_SLICE = 500  # texts that are encoded at once
+_CACHED_PIECES = 250_000
+_LONGEST_SPACE = 10_000
+_LONG_SPACE = regex.compile(r"\s{%d}" % _LONGEST_SPACE)
 
 
 class RankQueue:
@@ -159,7 +164,7 @@ def _encoder(data: bytes, pattern: str) -> PieceEncoder:
         known = encode_words(set().union(*matches), ranks)
         return [b"".join([known[m] for m in each]) for each in matches]
 
-    return PieceEncoder(encode_pieces, "int32")
+    return PieceEncoder(encode_pieces, "int32", _CACHED_PIECES)
 
 
 @functools.lru_cache(maxsize=2)
@@ -176,17 +181,33 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(rank_file, pattern)
-        return id_lists(encoder(texts.to_pylist()), encoder.dtype)
+        slices = [id_lists(encoder(texts.slice(at, _SLICE).to_pylist()), encoder.dtype) for at in range(0, len(texts), _SLICE)]
+        return pa.concat_arrays(slices) if slices else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
 
 
+@functools.lru_cache(maxsize=2)
+def _library(data: bytes, pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("counting", pat_str=pattern, mergeable_ranks=read_ranks(data), special_tokens={})
+
+
 def count_tokens(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """How many ids :func:`encode` gives a text column, without handing them over."""
+    """How many ids :func:`encode` gives a text column.
+
+    Only the number matters here, so the texts go through the tiktoken library, but
+    for those with so much white space in a row that its pattern search gives up.
+    """
     @F.arrow_udf("long")
     def counts(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(rank_file, pattern)
-        return pa.array([len(ids) // encoder.dtype.itemsize for ids in encoder(texts.to_pylist())], pa.int64())
+        library, encoder = _library(rank_file, pattern), _encoder(rank_file, pattern)
+
+        def count(text: str) -> int:
+            if len(text) > _LONGEST_SPACE and _LONG_SPACE.search(text):
+                return len(encoder([text])[0]) // encoder.dtype.itemsize
+            return len(library.encode_ordinary(text))
+
+        return pa.array([count(t.as_py() or "") for t in texts], pa.int64())
 
     return counts(text)
 
