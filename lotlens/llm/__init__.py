@@ -14,4 +14,7 @@ apply them with production parameters to the whole table of a folder.
 ``token_files``      token ids in files with Elias-Fano document boundaries
 ``language_id``      language by error-correcting output codes
 ``secret_scan``      secrets by pattern and by compression novelty
+``ngram_scoring``    log probability of texts by a word-pair model of the corpus
+``spelling_variants`` near-equal words and the frequent form of each
+``periodic_runs``    stretches of words that repeat themselves
 """

@@ -80,11 +80,11 @@ def signatures(words: list[str]) -> np.ndarray:
     occurrence = (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
     sums = np.zeros((len(words), PARTS), np.uint64)
     np.add.at(sums, (owner, ((ordered + occurrence) % np.uint64(PARTS)).astype(np.int64)), _mixed(ordered << np.uint64(32) | occurrence + np.uint64(1)))
-    head, tail = (sum(letters[first + k] << np.uint64(21 * k) for k in range(_ENDS)) for first in (ends - sizes, ends - _ENDS))
+    head, tail = (sum(letters[first + k] << np.uint64(18 * k) for k in range(_ENDS)) for first in (ends - sizes, ends - _ENDS))
     total, made = sums.sum(1), []
     for left_out in itertools.combinations(range(PARTS), 2):
         rest = total - sums[:, left_out].sum(1)
-        made += [_mixed(rest + _mixed(end + np.uint64(len(made) + k + 1) * _MIX)) for k, end in enumerate((head, tail))]
+        made += [_mixed(rest + _mixed(end ^ np.uint64(len(made) + k + 1 << 56))) for k, end in enumerate((head, tail))]
     return np.stack(made, 1)
 
 
