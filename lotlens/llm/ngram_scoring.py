@@ -11,6 +11,9 @@ to be in one place: occurrences are dealt out by word into shards of bounded siz
 task builds the trie of its shard, looks all its occurrences up in it and sends back a sum
 for each document.  The number of shards grows with the corpus.
 
+These sums travel packed by groups of documents, as many groups as shards, and a task adds
+up a group.
+
 Words too frequent for a shard are counted before and dealt out by pair; pairs too
 frequent are dealt out by document.  At most a million of each can exist, so their counts
 are sent to all tasks.
@@ -42,7 +45,8 @@ _SLICE_DOCUMENTS = 60_000
 _COUNTED = 2_000_000  # distinct words or pairs that a task counts before it hands them on
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SHARE = "shard int, words binary, repeats binary, contexts binary, places binary, documents binary, training binary"
-_SUMS = "document long, n_tokens long, n_known long, base double, score double"
+_SUMS = "part int, documents binary, n_tokens binary, n_known binary, base binary, score binary"
+_SCORES = "document long, n_tokens long, n_known long, base double, score double"
 
 
 def _hash(word: bytes) -> int:
@@ -163,7 +167,26 @@ def _dealt(keyed: DataFrame, shards: int, words: np.ndarray, pairs: np.ndarray)
     return keyed.mapInArrow(dealt, _SHARE)
 
 
-def _shard_sums(table: pa.Table, frequent_words: np.ndarray, frequent_pairs: np.ndarray, train_tokens: int, smoothing: int) -> pa.RecordBatch:
+def _sums(documents: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct documents, ascending, and the sum of each column for them."""
+    distinct, at = np.unique(documents, return_inverse=True)
+    return distinct, [np.bincount(at, c, len(distinct)).astype(c.dtype) for c in columns]
+
+
+def _packed(documents: np.ndarray, columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """Sums by document as one row for each part of the documents, dealt by their keys."""
+    place = (_mixed(documents.view(np.uint64)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    order = np.argsort(place, kind="stable")
+    edges = np.searchsorted(place[order], np.arange(parts + 1, dtype=np.uint64))
+    filled = np.flatnonzero(edges[1:] > edges[:-1])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(filled, pa.int32()),
+         *[pa.array([c[order[edges[k]:edges[k + 1]]].tobytes() for k in filled.tolist()], pa.binary()) for c in (documents, *columns)]],
+        ["part", "documents", "n_tokens", "n_known", "base", "score"])
+
+
+def _shard_sums(table: pa.Table, frequent_words: np.ndarray, frequent_pairs: np.ndarray,
+                smoothing: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Build the trie of a shard from its training documents and sum up what it says of all documents."""
     def joined(column: str, dtype: type) -> list[np.ndarray]:
         return [np.frombuffer(v.as_py(), dtype) for v in table[column]]
@@ -197,13 +220,8 @@ def _shard_sums(table: pa.Table, frequent_words: np.ndarray, frequent_pairs: np.
     found, cost, more = trie.look_up(words, node, context)
     cost = np.where(found >= 0, cost, np.log10(smoothing))
     as_context = np.where(words == _END, 0, np.log10(1 + count / PRIOR))  # the end comes before nothing
-    n = offsets[-1]
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate(documents)), pa.array(np.bincount(document, minlength=n)),
-        pa.array(np.bincount(document, known[node], n).astype(np.int64)),
-        pa.array(np.bincount(document, np.log10(share)[node], n)),
-        pa.array(np.bincount(document, more - (cost + as_context)[node], n)),
-    ], ["document", "n_tokens", "n_known", "base", "score"])
+    return _sums(np.concatenate(documents)[document], [
+        np.ones(len(document), np.uint32), known[node].astype(np.uint32), np.log10(share)[node], more - (cost + as_context)[node]])
 
 
 def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
@@ -229,10 +247,18 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     shards = max(1, -(-tokens // SHARD_TOKENS))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _shard_sums(pa.Table.from_batches(batches), words, pairs, train_tokens, smoothing)
+        yield _packed(*_shard_sums(pa.Table.from_batches(batches), words, pairs, smoothing), shards)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        unpacked = [np.frombuffer(b"".join(table[c].to_pylist()), dtype) for c, dtype in (
+            ("documents", np.int64), ("n_tokens", np.uint32), ("n_known", np.uint32), ("base", np.float64), ("score", np.float64))]
+        documents, sums = _sums(unpacked[0], unpacked[1:])
+        yield pa.RecordBatch.from_arrays([pa.array(documents), *[pa.array(c.astype(np.int64) if c.dtype == np.uint32 else c) for c in sums]],
+                                         ["document", "n_tokens", "n_known", "base", "score"])
 
     sums = _dealt(keyed, shards, words, pairs).groupBy("shard").applyInArrow(summed, _SUMS) \
-        .groupBy("document").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+        .groupBy("part").applyInArrow(added, _SCORES)
     rows = docs.select("doc_id", document.alias("document"))
     copies = rows.groupBy("document").agg(F.count("*").alias("copies"))  # equal rows were summed up together
     start = float(np.log10(1 + (totals["texts"] or 0) / PRIOR))  # the start is a context in every text
