@@ -53,6 +53,26 @@ def half_up_mean(c: Column | str, places: int = 2, out_places: int | None = None
     return F.when(F.count(value) > 0, F.when(F.bool_and(summable), rounded).otherwise(F.avg(value)))
 
 
+def mean_state(c: Column | str) -> Column:
+    """Aggregate: what is needed to give :func:`half_up_mean` later, over several groups put together."""
+    value = _col(c).cast("double")
+    return F.struct(F.sum(F.when(F.abs(value) < _EXACT_BELOW, value.cast("decimal(27,8)"))).alias("exact"), F.sum(value).alias("plain"),
+                    F.count(value).alias("n"), F.max(F.abs(value)).alias("greatest"))
+
+
+def merged_state(c: Column | str) -> Column:
+    """Aggregate: the state of all values behind several :func:`mean_state` values."""
+    state = _col(c)
+    return F.struct(F.sum(state["exact"]).alias("exact"), F.sum(state["plain"]).alias("plain"), F.sum(state["n"]).alias("n"),
+                    F.max(state["greatest"]).alias("greatest"))
+
+
+def state_mean(state: Column, places: int = 2) -> Column:
+    """The mean that a state stands for, rounded as by :func:`half_up_mean`."""
+    rounded = F.round(state["exact"] / state["n"], places).cast("double")
+    return F.when(state["n"] > 0, F.when(state["greatest"] < _EXACT_BELOW, rounded).otherwise(state["plain"] / state["n"]))
+
+
 def format_number(c: Column | str) -> Column:
     """Shortest decimal text that reads back to the same double, one fraction digit at least.
 
@@ -60,9 +80,9 @@ def format_number(c: Column | str) -> Column:
     exact decimal; others fall back to Spark's own double text.
     """
     col = _col(c)
-    two_places = col.cast("decimal(38,2)").cast("string")
+    two_places = col.try_cast("decimal(38,2)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(two_places, r"0+\z", ""), r"\.\z", ".0")
-    return F.when(col == F.round(col, 2), trimmed).otherwise(col.cast("string"))
+    return F.when(trimmed.isNotNull() & (col == F.round(col, 2)), trimmed).otherwise(col.cast("string"))
 
 
 def quoted_list(arr: Column | str) -> Column:

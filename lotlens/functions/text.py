@@ -19,7 +19,7 @@ CITY_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Strict: 1 to 50 letters, apostrophes, hyphens and spaces.
 CITY_STRICT = rf"^[{CITY_LETTERS}' \-]{{1,50}}\z"
 # Permissive: 1 to 100 letters, digits, white space, apostrophes, hyphens, commas and dots.
-CITY_PERMISSIVE = rf"^[{CITY_LETTERS}0-9\s'\-,.]{{1,100}}\z"
+CITY_PERMISSIVE = rf"(?U)^[{CITY_LETTERS}0-9\s\x1C-\x1F'\-,.]{{1,100}}\z"
 
 # Stop words dropped by the white-space tokeniser.
 STOP_WORDS = ("and", "the", "a", "in", "of", "to", "for", "on", "with", "our", "your")

@@ -24,7 +24,7 @@ from lotlens.operators.stats import (
 )
 from lotlens.plans import sql_parts as S
 from lotlens.session import job_path
-from lotlens.sources.sinks import new_run, read_lines, stage, write_lines, write_table
+from lotlens.sources.sinks import new_run, stage, write_lines, write_table
 from lotlens.sources.tables import listing_files, listings
 
 log = logging.getLogger(__name__)
@@ -67,9 +67,9 @@ def model_stats_job(spark: SparkSession, folder: str, out: str | None = None) ->
 def model_stats_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The report rendered as labelled pipe-separated lines, written as text files."""
     run = new_run(out or job_path(spark, "model_stats_text_lines", folder))
-    lines = model_stats_lines(model_stats_report(listings(spark, folder)))
+    lines = stage(model_stats_lines(model_stats_report(listings(spark, folder))), f"{run}/rows")
     write_lines(lines, f"{run}/lines", order_by=KEYS)
-    return read_lines(spark, f"{run}/lines")
+    return lines.select("line")
 
 
 def model_stats_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

@@ -29,7 +29,7 @@ from lotlens.operators.words import top_words, top_words_with_counts, word_count
 from lotlens.plans import sql_parts as S
 from lotlens.plans.quality import price_band
 from lotlens.session import fresh_work_path, job_path
-from lotlens.sources.sinks import new_run, read_lines, stage, write_lines, write_table
+from lotlens.sources.sinks import new_run, stage, write_lines, write_table
 from lotlens.sources.tables import listings
 
 log = logging.getLogger(__name__)
@@ -134,8 +134,9 @@ def price_band_report_unbiased(spark: SparkSession, folder: str) -> DataFrame:
 def price_band_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The letter-word report as labelled text lines, written sorted by city, year, band."""
     run = new_run(out or job_path(spark, "price_band_text_lines", folder))
-    write_lines(price_band_lines(price_band_report_letters(spark, folder)), f"{run}/lines", order_by=KEYS)
-    return read_lines(spark, f"{run}/lines")
+    lines = stage(price_band_lines(price_band_report_letters(spark, folder)), f"{run}/rows")
+    write_lines(lines, f"{run}/lines", order_by=KEYS)
+    return lines.select("line")
 
 
 def price_band_word_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.numeric import format_number, half_up_mean, mean_from_units, quoted_list
+from lotlens.functions.numeric import format_number, half_up_mean, merged_state, quoted_list, state_mean
 from lotlens.operators import profiles as P
 from lotlens.operators.cleaning import CleaningProfile, clean
 from lotlens.operators.graph import (
@@ -31,10 +31,10 @@ from lotlens.operators.graph import (
     forward_neighbourhoods,
     open_neighbourhoods,
 )
-from lotlens.operators.similarity import model_features, similar_pairs
+from lotlens.operators.similarity import cheapest_similar, model_features, similar_pairs, spanning_links
 from lotlens.plans import sql_parts as S
 from lotlens.session import fresh_work_path, job_path
-from lotlens.sources.sinks import new_run, read_lines, stage, write_lines
+from lotlens.sources.sinks import new_run, stage, write_lines
 from lotlens.sources.tables import listings
 
 TOLERANCE = 0.10
@@ -73,7 +73,7 @@ def group_rows(groups: DataFrame, features: DataFrame, key: str = "group_model",
     if price == "mean_of_means":
         price_col = half_up_mean("avg_price", places=6, out_places=2)
     else:
-        price_col = mean_from_units(F.sum("price_units"), F.sum("n"))
+        price_col = state_mean(merged_state("price_state"))
     top_col = _top_by(F.col("avg_hp") if top == "mean_hp" else F.col("max_hp"))
     return joined.groupBy(key).agg(
         F.array_sort(F.collect_list("model_name")).alias("group_members"),
@@ -91,8 +91,7 @@ def component_groups(features: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _component_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     features = _staged_features(spark, folder, P.SIMILAR_COMPONENTS, rounded=True)
-    edges = distinct_edges(similar_pairs(features, TOLERANCE, "either"))
-    return features, edges
+    return features, spanning_links(features, TOLERANCE)
 
 
 def similar_models_lines(report: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def similar_models_lines(report: DataFrame) -> DataFrame:
 def _components_run(spark: SparkSession, folder: str, out: str) -> tuple[str, DataFrame]:
     run = new_run(out)
     features = stage(features_of(listings(spark, folder), P.SIMILAR_COMPONENTS, rounded=True), f"{run}/features")
-    edges = stage(distinct_edges(similar_pairs(features, TOLERANCE, "either")), f"{run}/edges")
+    edges = stage(spanning_links(features, TOLERANCE), f"{run}/edges")
     report = stage(component_groups(features, edges), f"{run}/report")
     write_lines(similar_models_lines(report), f"{run}/lines", order_by=("group_model",))
     return run, report
@@ -124,8 +123,8 @@ def similar_models_job(spark: SparkSession, folder: str, out: str | None = None)
 
 def similar_models_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The components report as labelled text lines, written sorted by root."""
-    run, _ = _components_run(spark, folder, out or job_path(spark, "similar_models_text_lines", folder))
-    return read_lines(spark, f"{run}/lines")
+    _, report = _components_run(spark, folder, out or job_path(spark, "similar_models_text_lines", folder))
+    return similar_models_lines(report).select("line")
 
 
 def model_features_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -144,8 +143,8 @@ def similar_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def similar_model_pairs_either(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Pairs within 10% from either side on rounded means, staged as the edge list."""
     run = new_run(out or job_path(spark, "similar_model_pairs_either", folder))
-    _, edges = _component_inputs(spark, folder)
-    return stage(edges, f"{run}/edges")
+    features = _staged_features(spark, folder, P.SIMILAR_COMPONENTS, rounded=True)
+    return stage(distinct_edges(similar_pairs(features, TOLERANCE, "either")), f"{run}/edges")
 
 
 def model_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,13 +209,18 @@ def largest_similar_groups(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return ranked.orderBy(F.desc("n_members"), F.asc("group_model")).limit(k)
 
 
+def cheaper_similar_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model that has a cheaper similar one, and the cheapest of these."""
+    return cheapest_similar(_staged_features(spark, folder, P.SIMILAR_COMPONENTS, rounded=True), TOLERANCE)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _features_sql(where: str, rounded: bool, price: str) -> str:
     mean = S.mean2 if rounded else (lambda x: f"avg({x})")
     return f"""
 SELECT m AS model_name, count(*) AS n, {mean('hp')} AS avg_hp, {mean('ed')} AS avg_ed, {mean('p')} AS avg_price,
-       max(hp) AS max_hp, sum(CAST(round(p * 100) AS HUGEINT)) AS price_units
+       max(hp) AS max_hp, sum(CAST(p AS DECIMAL(27, 8))) AS price_total
 FROM (SELECT {S.strip('model_name')} AS m, {S.dec('horsepower')} AS hp, {S.dec('engine_displacement')} AS ed,
              {price} AS p FROM car_listings WHERE {S.not_header()} AND {where})
 GROUP BY 1"""
@@ -259,6 +263,12 @@ SIMILAR_MODEL_PAIRS_SQL = _pairs_sql(CLOSED_FEATURES_SQL, "first_name")
 SIMILAR_MODEL_PAIRS_EITHER_SQL = _pairs_sql(COMPONENT_FEATURES_SQL, "either")
 
 _EDGES_EITHER = SIMILAR_MODEL_PAIRS_EITHER_SQL
+# Reference SQL: the cheapest similar model below a model's own mean price.
+CHEAPER_SIMILAR_MODELS_SQL = f"""
+WITH f AS ({COMPONENT_FEATURES_SQL}), e AS ({_EDGES_EITHER}), both_ways AS (SELECT src, dst FROM e UNION ALL SELECT dst, src FROM e)
+SELECT a.model_name, a.avg_price, arg_min(b.model_name, (b.avg_price, b.model_name)) AS alternative, min(b.avg_price) AS alternative_avg_price
+FROM both_ways JOIN f a ON a.model_name = src JOIN f b ON b.model_name = dst WHERE b.avg_price < a.avg_price GROUP BY 1, 2
+"""
 # Reference SQL: connected components by a recursive reachability search.
 MODEL_COMPONENTS_SQL = f"""
 WITH RECURSIVE e AS ({_EDGES_EITHER}),
@@ -276,8 +286,7 @@ def _mean_of_means_sql(x: str) -> str:
 
 def _groups_sql(members_sql: str, features_sql: str, price: str = "mean_of_means", top: str = "avg_hp") -> str:
     price_col = (_mean_of_means_sql("f.avg_price") if price == "mean_of_means" else
-                 "(CAST(sign(sum(f.price_units)) * ((2 * abs(sum(f.price_units)) + sum(f.n)) // (2 * sum(f.n))) "
-                 "AS DOUBLE) / 100)")
+                 "CAST(round(sum(f.price_total) * 1000000 / sum(f.n) / 1000000, 2) AS DOUBLE)")
     return f"""
 WITH f AS ({features_sql}), g AS ({members_sql})
 SELECT g.group_model, list_sort(list(f.model_name)) AS group_members, {price_col} AS group_avg_price,

@@ -14,7 +14,8 @@ WS = r"[\s\x0b\x85\p{Z}]"
 CITY_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Apostrophes are doubled: these patterns sit inside SQL string literals.
 CITY_STRICT_RE = f"[{CITY_LETTERS}'' \\-]{{1,50}}"
-CITY_PERMISSIVE_RE = f"[{CITY_LETTERS}0-9\\s\\x0b''\\-,.]{{1,100}}"
+_OTHER_SPACE = r"\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+CITY_PERMISSIVE_RE = f"[{CITY_LETTERS}0-9\\s{_OTHER_SPACE}''\\-,.]{{1,100}}"
 MEASUREMENT_MAKE_RE = r"[0-9]+(\.[0-9]+)? in"
 
 

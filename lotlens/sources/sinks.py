@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_run(base: str, prefix: str = "run") -> str:
@@ -63,10 +64,7 @@ def write_lines(lines: DataFrame, path: str, order_by: list | tuple = ("line",))
 
     The sort is a range-partitioned global sort, so the part files read in
     name order give the lines in order without funnelling them through one task.
+    A line break within a line is written as ``\\n`` or ``\\r``.
     """
-    lines.orderBy(*order_by).select("line").write.text(path)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines written by :func:`write_lines`, as a ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    one_line = F.replace(F.replace("line", F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    lines.orderBy(*order_by).select(one_line.alias("line")).write.text(path)

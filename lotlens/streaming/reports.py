@@ -2,7 +2,7 @@
 
 Listing records land as Parquet files; a file stream source reads them in any
 order and batching.  Each report keeps mergeable partial aggregates as
-streaming state (counts, minima, maxima, exact sums in hundredths, word
+streaming state (counts, minima, maxima, exact sums, word
 counts), checkpointed so that a stopped query resumes without losing or
 double-counting rows.  After each micro-batch ``foreachBatch`` turns the state
 snapshot (bounded by the number of groups, not rows) into the full current
@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lotlens.functions.numeric import mean_from_units, scaled_units
+from lotlens.functions.numeric import mean_state, merged_state, state_mean
 from lotlens.operators import profiles as P
 from lotlens.operators.cleaning import clean
-from lotlens.operators.graph import distinct_edges
 from lotlens.operators.headers import drop_repeated_headers
-from lotlens.operators.similarity import feature_sums, features_from_sums, similar_pairs
+from lotlens.operators.similarity import feature_sums, features_from_sums, spanning_links
 from lotlens.plans.price_band import assemble_report, banded, per_word_counts
 from lotlens.plans.similar_models import TOLERANCE, component_groups
 from lotlens.sources.sinks import latest_run, new_run, stage
@@ -78,7 +77,7 @@ def model_stats_state(stream: DataFrame) -> DataFrame:
     typed = clean(stream, P.MODEL_STATS)
     return typed.groupBy("make_name", "model_name", "year").agg(
         F.count(F.lit(1)).alias("n"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.sum(scaled_units("price")).alias("units"), F.count("price").alias("priced"),
+        mean_state("price").alias("price_state"),
     )
 
 
@@ -86,7 +85,7 @@ def model_stats_from_state(state: DataFrame) -> DataFrame:
     """The model statistics report from a state snapshot."""
     return state.groupBy("make_name", "model_name").agg(
         F.sum("n").alias("model_count"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
-        mean_from_units(F.sum("units"), F.sum("priced")).alias("avg_price"),
+        state_mean(merged_state("price_state")).alias("avg_price"),
         F.array_sort(F.collect_list("year")).alias("years_available"),
     )
 
@@ -148,7 +147,7 @@ def start_similar_models(spark: SparkSession, source: str, out: str, checkpoint:
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         folder = snapshot_folder(out, batch_id)
         features = stage(features_from_sums(snapshot), f"{folder}/features")
-        edges = stage(distinct_edges(similar_pairs(features, TOLERANCE, "either")), f"{folder}/edges")
+        edges = stage(spanning_links(features, TOLERANCE), f"{folder}/edges")
         component_groups(features, edges).write.parquet(f"{folder}/report")
 
     return _start(state, publish, checkpoint, available_now)

@@ -7,7 +7,8 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from lotlens.functions.numeric import half_up_mean
-from lotlens.sources.sinks import new_run
+from lotlens.functions.text import city_ok
+from lotlens.sources.sinks import new_run, write_lines
 from lotlens.streaming import reports
 from lotlens.streaming.incremental import _read_or_empty
 
@@ -33,3 +34,14 @@ def test_unfinished_report_is_skipped(spark, scratch):
     spark.range(5).write.parquet(f"{reports.snapshot_folder(scratch, 2)}/other")
     assert reports.current(spark, scratch).count() == 3
     assert new_run(scratch) < new_run(scratch)
+
+
+def test_line_breaks_stay_within_a_line(spark, scratch):
+    write_lines(spark.createDataFrame([("b",), ("a\nx\ry",)], "line string"), f"{scratch}/lines")
+    assert [r["value"] for r in spark.read.text(f"{scratch}/lines").orderBy("value").collect()] == ["a\\nx\\ry", "b"]
+
+
+def test_permissive_cities_hold_any_white_space(spark):
+    cities = ["New\xa0Lomar", "New\u2003Lomar", "New\tLomar", "New\x1cLomar", "New_Lomar", ""]
+    rows = spark.createDataFrame([(c,) for c in cities], "city string").select(city_ok("city", "permissive").alias("ok")).collect()
+    assert [r["ok"] for r in rows] == [True] * 4 + [False] * 2

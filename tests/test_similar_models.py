@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from lotlens.operators.graph import connected_components
-from lotlens.operators.similarity import model_features, similar_pairs
+from lotlens.operators.similarity import cheapest_similar, model_features, similar_pairs, spanning_links
+from lotlens.operators import similarity
 from lotlens.plans import similar_models as M
 from tests.oracle import assert_same_rows
 
@@ -24,6 +27,7 @@ from tests.oracle import assert_same_rows
     (M.similar_models_forward, M.SIMILAR_MODELS_FORWARD_SQL),
     (M.similar_models_open, M.SIMILAR_MODELS_OPEN_SQL),
     (M.similar_models_open_weighted, M.SIMILAR_MODELS_OPEN_WEIGHTED_SQL),
+    (M.cheaper_similar_models, M.CHEAPER_SIMILAR_MODELS_SQL),
 ])
 @pytest.mark.parametrize("which", ["medium", "odd"])
 def test_matches_reference_sql(spark, request, which, job, sql):
@@ -106,3 +110,56 @@ def test_components_round_limit(spark):
     with pytest.raises(ComponentsDidNotConverge):
         connected_components(edges, max_rounds=1)
     assert F is not None
+
+
+def random_features(spark, n, spread):
+    """Made-up models, many of them alike, some on the very edge of the tolerance."""
+    rng = random.Random(n)
+    rows = []
+    for i in range(n):
+        hp, ed = (rng.choice([100.0, 110.0, 111.12, 90.0, 121.0, 99.99]) * (1 + rng.choice([0, spread]) * rng.random()) for _ in range(2))
+        rows.append((f"m{i:04d}", round(hp, 2), round(ed * 20 ** rng.choice([0, 1]), 2), round(rng.choice([5e3, 7e3, 9e3]) + rng.choice([0, rng.random()]) * 900, 2)))
+    rows += [("zero", 0.0, 100.0, 5.0), ("none", None, 100.0, 5.0)]
+    return spark.createDataFrame(rows, "model_name string, avg_hp double, avg_ed double, avg_price double")
+
+
+@pytest.mark.parametrize("n, spread", [(0, 0), (1, 0), (60, 0.3), (150, 0.02), (250, 1.5)])
+def test_links_and_partners_equal_all_pairs(spark, monkeypatch, n, spread):
+    monkeypatch.setattr(similarity, "BLOCK_MODELS", 7)
+    features = random_features(spark, n, spread).cache()
+    pairs = _pairs(all_pairs_reference(features, 0.1, "either"))
+    assert _pairs(similar_pairs(features, 0.1, "either")) == pairs
+    links = _pairs(spanning_links(features, 0.1))
+    assert set(links) <= set(pairs)
+
+    def component_of(edges):
+        least = {}
+        for a, b in edges:
+            x, y = least.setdefault(a, a), least.setdefault(b, b)
+            least.update({k: min(x, y) for k, v in least.items() if v in (x, y)})
+        return least
+
+    assert component_of(links) == component_of(pairs)
+    price = {r["model_name"]: r["avg_price"] for r in features.collect()}
+    expected = {}
+    for a, b in pairs + [(b, a) for a, b in pairs]:
+        if price[b] < price[a]:
+            expected[a] = min(expected.get(a, (price[b], b)), (price[b], b))
+    found = {r["model_name"]: (r["alternative_avg_price"], r["alternative"]) for r in cheapest_similar(features, 0.1).collect()}
+    assert found == expected
+
+
+def test_equal_models_need_one_link_each(spark):
+    features = spark.range(10_000).selectExpr("concat('m', id) as model_name", "200.0 + id % 7 as avg_hp", "2000.0D as avg_ed", "1.0D as avg_price")
+    assert spanning_links(features.withColumn("avg_hp", F.col("avg_hp").cast("double")), 0.1).count() < 10_100
+
+
+def test_a_huge_price_does_not_stop_a_report(spark):
+    rows = [("A", 100.0, 2000.0, 1e37), ("A", 100.0, 2000.0, 5.0), ("B", 101.0, 2000.0, 10.004), ("B", 101.0, 2000.0, 10.005)]
+    df = spark.createDataFrame(rows, "model_name string, horsepower double, engine_displacement double, price double")
+    features = model_features(df)
+    merged = similarity.features_from_sums(similarity.feature_sums(df))
+    for table in (features, merged):
+        assert [r["avg_price"] for r in table.orderBy("model_name").collect()] == [pytest.approx(5e36), 10.0]
+    groups = M.component_groups(features, spanning_links(features, 0.1))
+    assert [r["line"] for r in M.similar_models_lines(groups).collect()] == ["A | members=['A', 'B'] | avg_price=2.5E36 | top_power_model=B"]
