@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ AMBIGUOUS_BELOW = 0.6  # score of the best language
 SAMPLE_PER_LANGUAGE = 400
 SAMPLE_CHARS = 5_000
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _ASCII_TO_SPACE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 _SPACES = re.compile(rb"  +")
 _BLOCK = 1 << 16  # bytes whose n-grams are looked up at once

@@ -272,6 +272,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without their near duplicates: of each group, the one with the least doc_id stays."""
-    dropped = near_duplicate_groups(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without their near duplicates: of each group of rows one stays.
+
+    Rows are told apart by doc_id and text, so a doc_id that stands for two texts counts as two
+    documents, and of rows equal in both one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = stage(near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text")), fresh_work_path(docs.sparkSession, "groups"))
+    rows = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+    single = keyed.join(rows.filter("not kept or copies > 1").select("_row"), "_row", "left_anti")
+    copied = keyed.join(rows.filter("kept and copies > 1").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(copied).select(*docs.columns)

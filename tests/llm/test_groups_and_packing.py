@@ -78,6 +78,15 @@ def test_groups_equal_all_pairs(spark, n_words):
     assert near_duplicates.near_duplicate_groups(docs.limit(0), n_words).count() == 0
 
 
+def test_rows_are_dropped_not_ids(spark):
+    copied, other = "this text is here twice and one of the two must go", "something else that happens to have an id in use already"
+    rows = [(3, copied), (5, copied), (5, other), (7, "said three times over by mistake"), (7, "said three times over by mistake"),
+            (7, "said three times over by mistake"), (None, None), (8, None), (8, "")]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted((r["text"] or "") for r in kept)
+    assert texts == ["", "", "", "said three times over by mistake", other, copied]
+
+
 def test_texts_alike_in_word_pairs_only_both_stay(spark):
     words = [f"w{i}" for i in range(100)]
     edited = ["new" if i % 20 == 10 else w for i, w in enumerate(words)]
