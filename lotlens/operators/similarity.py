@@ -124,41 +124,42 @@ def _similar(tol: float, anchor: str) -> Column:
     return from_a if anchor == "first_name" else from_a | _within(d_hp, d_ed, F.col("b_hp"), F.col("b_ed"), tol)
 
 
-def _narrow_cells(features: DataFrame, tol: float, parts: int = 1) -> DataFrame:
+def _narrow_cells(features: DataFrame, tol: float, parts: int = 1, within: str | None = None) -> DataFrame:
     """Models with features above 0 and their cells (``ch``, ``ce``), in which all models are alike, cut in ``parts`` each way."""
     width = math.log1p(tol) * (1 - 1e-9) / parts
     return features.filter("avg_hp > 0 and avg_ed > 0").select(
         F.col("model_name").alias("m"), F.col("avg_hp").alias("hp"), F.col("avg_ed").alias("ed"), F.col("avg_price").alias("price"),
-        F.floor(F.log("avg_hp") / width).alias("ch"), F.floor(F.log("avg_ed") / width).alias("ce"))
+        (F.col(within) if within else F.lit("")).alias("within"), F.floor(F.log("avg_hp") / width).alias("ch"), F.floor(F.log("avg_ed") / width).alias("ce"))
 
 
 def _foremost(points: DataFrame, hp_sign: int, ed_sign: int) -> DataFrame:
     """The models of each cell that no other one exceeds in both features, towards one corner of the cell."""
     x, y = hp_sign * F.col("hp"), ed_sign * F.col("ed")
     points = points.withColumn("salt", F.pmod(F.xxhash64("m"), F.lit(_SALTS)))
-    for keys in (["ch", "ce", "salt"], ["ch", "ce"]):  # parts of a cell first, so that no task gets all of a crowded one
+    for keys in (["within", "ch", "ce", "salt"], ["within", "ch", "ce"]):  # parts of a cell first, so that no task gets all of a crowded one
         before = Window.partitionBy(*keys).orderBy(x.desc(), y.desc(), "m").rowsBetween(Window.unboundedPreceding, -1)
         points = points.withColumn("most", F.max(y).over(before)).filter(F.col("most").isNull() | (y > F.col("most"))).drop("most")
     return points
 
 
-def spanning_links(features: DataFrame, tol: float = 0.10) -> DataFrame:
+def spanning_links(features: DataFrame, tol: float = 0.10, within: str | None = None) -> DataFrame:
     """Links (src, dst) between similar models, tested from either side, that form the same components as all pairs.
 
     All models of a narrow cell are linked to the one of the least name.  Two cells need one
     link at most, and if any two of their models are similar, then so are two of those
-    that lie foremost towards the other cell.
+    that lie foremost towards the other cell.  With ``within``, only models with the same value
+    of this column are compared.
     """
-    points = _narrow_cells(features, tol)
-    least = points.groupBy("ch", "ce").agg(F.min("m").alias("src"))
-    links = points.join(least, ["ch", "ce"]).filter("m != src").select("src", F.col("m").alias("dst"))
+    points = _narrow_cells(features, tol, within=within)
+    least = points.groupBy("within", "ch", "ce").agg(F.min("m").alias("src"))
+    links = points.join(least, ["within", "ch", "ce"]).filter("m != src").select("src", F.col("m").alias("dst"))
     for ed_sign, cells in ((1, [(0, 1), (0, 2), *[(i, j) for i in (1, 2) for j in (0, 1, 2)]]), (-1, [(i, -j) for i in (1, 2) for j in (1, 2)])):
         a = _foremost(points, 1, ed_sign).select(
             F.col("m").alias("a_m"), F.col("hp").alias("a_hp"), F.col("ed").alias("a_ed"), F.col("ch").alias("a_ch"), F.col("ce").alias("a_ce"),
-            F.explode(_offsets(cells)).alias("o"))
-        b = _foremost(points, -1, -ed_sign).select(F.col("m").alias("b_m"), F.col("hp").alias("b_hp"), F.col("ed").alias("b_ed"), "ch", "ce")
-        near = (F.col("a_ch") + F.col("o.dh") == F.col("ch")) & (F.col("a_ce") + F.col("o.de") == F.col("ce"))
-        across = a.join(b, near & _similar(tol, "either")).groupBy("a_ch", "a_ce", "ch", "ce").agg(F.min(F.struct("a_m", "b_m")).alias("link"))
+            F.col("within").alias("a_within"), F.explode(_offsets(cells)).alias("o"))
+        b = _foremost(points, -1, -ed_sign).select(F.col("m").alias("b_m"), F.col("hp").alias("b_hp"), F.col("ed").alias("b_ed"), "within", "ch", "ce")
+        near = (F.col("a_within") == F.col("within")) & (F.col("a_ch") + F.col("o.dh") == F.col("ch")) & (F.col("a_ce") + F.col("o.de") == F.col("ce"))
+        across = a.join(b, near & _similar(tol, "either")).groupBy("within", "a_ch", "a_ce", "ch", "ce").agg(F.min(F.struct("a_m", "b_m")).alias("link"))
         links = links.unionByName(across.select(F.least("link.a_m", "link.b_m").alias("src"), F.greatest("link.a_m", "link.b_m").alias("dst")))
     return links
 

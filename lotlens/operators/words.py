@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotlens.functions.text import token_pieces, token_word
+from lotlens.session import fresh_work_path
+from lotlens.sources.sinks import stage
 
 
 def word_rows(df: DataFrame, keys: list[str] | tuple[str, ...], text: str = "description",
@@ -67,3 +69,18 @@ def top_words_with_counts(counts: DataFrame, keys: list[str] | tuple[str, ...],
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("word"))
     return counts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
+
+
+def approx_top_words(df: DataFrame, key: str, k: int = 10, text: str = "description", tracked: int = 10_000) -> DataFrame:
+    """About the ``k`` most frequent words per group as rows of the key, ``word`` and ``n``.
+
+    Each group is a frequent-items sketch of at most ``tracked`` words, so what a group sends and
+    keeps does not grow with its vocabulary.  Counts are off by at most 3.5 / ``tracked`` of the
+    group's words.  Where no word is frequent a sketch may name fewer than ``k``; the words
+    of these groups, and of those that have no more, are counted one by one.
+    """
+    top = F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})")
+    found = stage(word_rows(df, (key,), text).groupBy(key).agg(top.alias("top")), fresh_work_path(df.sparkSession, "top_words"))
+    short = df.join(found.filter(F.size("top") < k).select(key), key, "left_semi")
+    return found.filter(F.size("top") >= k).select(key, F.inline("top").alias("word", "n")) \
+        .unionByName(top_words_with_counts(word_counts(short, (key,), text), (key,), k))

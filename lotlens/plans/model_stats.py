@@ -237,16 +237,19 @@ SELECT make_name, model_name, max(n) AS n,
 FROM r GROUP BY 1, 2
 """
 
-# Reference SQL: the report per sample label of the earliest delivery of each file name.
+# Reference SQL: the sample label of the earliest delivery of each file name, where it has one.
+SAMPLE_LABELS_SQL = """
+SELECT file_name, sample_label FROM listing_files
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY delivered_at, file_id) = 1 AND sample_label IS NOT NULL
+"""
+
+# Reference SQL: the report per sample label.
 MODEL_STATS_PER_SAMPLE_SQL = f"""
-WITH labels AS (
-  SELECT file_name, arg_min(sample_label, (delivered_at, file_id)) AS sample_label
-  FROM listing_files GROUP BY file_name)
+WITH labels AS ({SAMPLE_LABELS_SQL})
 SELECT l.sample_label, c.make_name, c.model_name,
        count(*) AS model_count, min(p) AS min_price, max(p) AS max_price, {S.mean2('p')} AS avg_price,
        list_sort(list_distinct(list(y))) AS years_available
 FROM ({_CLEAN_ROWS}) c JOIN labels l ON c.source_file = l.file_name
-WHERE l.sample_label IS NOT NULL
 GROUP BY 1, 2, 3
 """
 

@@ -25,30 +25,31 @@ from lotlens.functions.text import token_pieces, token_word
 from lotlens.operators import profiles as P
 from lotlens.operators.cleaning import CleaningProfile, clean, reason_counts, rejected
 from lotlens.operators.headers import drop_repeated_headers
-from lotlens.operators.words import top_words, top_words_with_counts, word_counts
+from lotlens.operators.words import approx_top_words, top_words, word_counts
 from lotlens.plans import sql_parts as S
+from lotlens.plans.model_stats import SAMPLE_LABELS_SQL, sample_labels
 from lotlens.plans.quality import price_band
 from lotlens.session import fresh_work_path, job_path
 from lotlens.sources.sinks import new_run, stage, write_lines, write_table
-from lotlens.sources.tables import listings
+from lotlens.sources.tables import listing_files, listings
 
 log = logging.getLogger(__name__)
 
 KEYS = ("city", "year", "price_band")
 
 
-def banded(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
+def banded(raw: DataFrame, profile: CleaningProfile, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean rows with their price band; a table without a city column gets a null city."""
     if "city" not in raw.columns:
         raw = raw.withColumn("city", F.lit(None).cast("string"))
         profile = profile.with_(city_mode=None)
     typed = clean(raw, profile)
     return typed.select("city", "year", price_band(F.col("price")).alias("price_band"),
-                        "daysonmarket", "description")
+                        "daysonmarket", "description", *carry)
 
 
-def per_word_counts(rows: DataFrame, tokenizer: str = "nonword") -> DataFrame:
-    """Counts per (city, year, price_band, word), with one null-word row per group for row statistics.
+def per_word_counts(rows: DataFrame, tokenizer: str = "nonword", keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """Counts per group (city, year, price_band) and word, with one null-word row per group for row statistics.
 
     Each row contributes its words plus a marker element at position 0, so a
     single aggregation gives the row count and summed days (marker rows) and
@@ -56,15 +57,15 @@ def per_word_counts(rows: DataFrame, tokenizer: str = "nonword") -> DataFrame:
     """
     marker = F.array(F.lit(None).cast("string"))
     exploded = rows.select(
-        *KEYS, "daysonmarket",
+        *keys, "daysonmarket",
         F.posexplode(F.concat(marker, token_pieces(F.col("description"), tokenizer))).alias("_pos", "_piece"),
     )
     is_marker = F.col("_pos") == 0
     words = exploded.select(
-        *KEYS, "daysonmarket", is_marker.alias("_marker"),
+        *keys, "daysonmarket", is_marker.alias("_marker"),
         F.when(is_marker, F.lit(None).cast("string")).otherwise(token_word(F.col("_piece"), tokenizer)).alias("word"),
     )
-    counts = words.groupBy(*KEYS, "_marker", "word").agg(
+    counts = words.groupBy(*keys, "_marker", "word").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("_marker"), F.col("daysonmarket"))).alias("days_total"),
         F.count(F.when(F.col("_marker"), F.col("daysonmarket"))).alias("days_n"),
@@ -73,21 +74,22 @@ def per_word_counts(rows: DataFrame, tokenizer: str = "nonword") -> DataFrame:
     return counts.filter(F.col("_marker") | F.col("word").isNotNull()).drop("_marker")
 
 
-def assemble_report(per_word: DataFrame, order: str = "alpha", keep_wordless: bool = False, k: int = 3) -> DataFrame:
+def assemble_report(per_word: DataFrame, order: str = "alpha", keep_wordless: bool = False, k: int = 3,
+                    keys: tuple[str, ...] = KEYS) -> DataFrame:
     """The report from :func:`per_word_counts`: statistics joined to the top ``k`` words."""
     stats = per_word.filter(F.col("word").isNull()).select(
-        *KEYS, F.col("n").alias("num_auto"),
+        *keys, F.col("n").alias("num_auto"),
         mean_from_units(F.col("days_total").cast("decimal(38,0)") * F.lit(100), F.col("days_n"))
         .alias("avg_days_on_market"),
     )
-    counts = per_word.filter(F.col("word").isNotNull()).select(*KEYS, "word", "n")
-    top = top_words(counts, KEYS, k=k, order=order).select(*[F.col(c).alias(f"_t_{c}") for c in KEYS],
+    counts = per_word.filter(F.col("word").isNotNull()).select(*keys, "word", "n")
+    top = top_words(counts, keys, k=k, order=order).select(*[F.col(c).alias(f"_t_{c}") for c in keys],
                                                             "top3_words")
     # Null-safe keys: a table without a city column reports a null city.
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in KEYS])
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in keys])
     joined = stats.join(top, cond, "left" if keep_wordless else "inner")
     words = F.coalesce("top3_words", F.array().cast("array<string>")) if keep_wordless else F.col("top3_words")
-    return joined.select(*KEYS, "num_auto", "avg_days_on_market", words.alias("top3_words"))
+    return joined.select(*keys, "num_auto", "avg_days_on_market", words.alias("top3_words"))
 
 
 def price_band_report(raw: DataFrame, profile: CleaningProfile = P.PRICE_BAND, tokenizer: str = "nonword",
@@ -131,6 +133,16 @@ def price_band_report_unbiased(spark: SparkSession, folder: str) -> DataFrame:
     return price_band_report(listings(spark, folder), P.PRICE_BAND_UNBIASED)
 
 
+def price_band_per_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL report once for each delivered sample size, in one pass over the listings."""
+    labels = sample_labels(listing_files(spark, folder)).filter(F.col("sample_label").isNotNull())
+    rows = banded(listings(spark, folder), P.PRICE_BAND, ("source_file",))
+    labelled = rows.join(labels, rows["source_file"] == labels["file_name"])
+    keys = ("sample_label", *KEYS)
+    counts = stage(per_word_counts(labelled, keys=keys), fresh_work_path(spark, "word_counts"))
+    return assemble_report(counts, keys=keys)
+
+
 def price_band_text_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The letter-word report as labelled text lines, written sorted by city, year, band."""
     run = new_run(out or job_path(spark, "price_band_text_lines", folder))
@@ -176,15 +188,13 @@ def description_words_stopworded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_top_words_approx(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent description words per city.
+    """About the ``k`` most frequent description words per city, from one sketch of bounded size for each city.
 
-    Counts are exact (a partial-aggregated count per (city, word)), which meets
-    any count-error bound; the top ``k`` per city is a group-limited window.
+    Counts are off by at most 0.1% of a city's words.
     """
     raw = drop_repeated_headers(listings(spark, folder))
     rows = raw.filter(F.col("city").isNotNull() & F.col("description").isNotNull())
-    counts = word_counts(rows, ("city",), "description", "nonword")
-    return top_words_with_counts(counts, ("city",), k).select("city", "word", F.col("n").alias("n_approx"))
+    return approx_top_words(rows, "city", k).select("city", "word", F.col("n").alias("n_approx"))
 
 
 _BANDED_SQL = f"""
@@ -220,6 +230,21 @@ FROM s {how} JOIN t ON s.city = t.city AND s.year = t.year AND s.price_band = t.
 # Reference SQL: the SQL price band report.
 PRICE_BAND_SQL = _report_sql(_BANDED_SQL, S.nonword_words("description"), "alpha", "INNER")
 
+_LABELLED_SQL = _BANDED_SQL.replace("SELECT city", "SELECT sample_label, city").replace(
+    "FROM car_listings", f"FROM car_listings JOIN ({SAMPLE_LABELS_SQL}) ON source_file = file_name")
+# Reference SQL: the SQL price band report for each sample label.
+PRICE_BAND_PER_SAMPLE_SQL = f"""
+WITH b AS ({_LABELLED_SQL}),
+s AS (SELECT sample_label, city, year, price_band, count(*) AS num_auto, {S.mean2('days')} AS avg_days_on_market FROM b GROUP BY ALL),
+w AS (SELECT sample_label, city, year, price_band, unnest({S.nonword_words('description')}) AS word FROM b),
+n AS (SELECT sample_label, city, year, price_band, word, count(*) AS n FROM w GROUP BY ALL),
+t AS (SELECT sample_label, city, year, price_band, word FROM n
+      QUALIFY row_number() OVER (PARTITION BY sample_label, city, year, price_band ORDER BY n DESC, word) <= 3)
+SELECT sample_label, city, year, price_band, any_value(num_auto) AS num_auto, any_value(avg_days_on_market) AS avg_days_on_market,
+       list_sort(list(word)) AS top3_words
+FROM s JOIN t USING (sample_label, city, year, price_band) GROUP BY 1, 2, 3, 4
+"""
+
 # Reference SQL: the report with mean days over whole-number days only.
 PRICE_BAND_UNBIASED_SQL = _report_sql(
     _BANDED_SQL.replace(f"{S.integral_int('daysonmarket')} AS days",

@@ -33,9 +33,10 @@ from lotlens.operators.graph import (
 )
 from lotlens.operators.similarity import cheapest_similar, model_features, similar_pairs, spanning_links
 from lotlens.plans import sql_parts as S
+from lotlens.plans.model_stats import SAMPLE_LABELS_SQL, sample_labels
 from lotlens.session import fresh_work_path, job_path
 from lotlens.sources.sinks import new_run, stage, write_lines
-from lotlens.sources.tables import listings
+from lotlens.sources.tables import listing_files, listings
 
 TOLERANCE = 0.10
 GROUP_COLUMNS = ("group_model", "group_members", "group_avg_price", "top_power_model")
@@ -200,6 +201,22 @@ def similar_models_open_weighted(spark: SparkSession, folder: str) -> DataFrame:
         .select(*GROUP_COLUMNS)
 
 
+def similar_models_per_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The components report once for each delivered sample size.
+
+    A model of a sample is named by the pair of both, so one search finds the components of all samples.
+    """
+    labels = sample_labels(listing_files(spark, folder)).filter(F.col("sample_label").isNotNull())
+    typed = clean(listings(spark, folder), P.SIMILAR_COMPONENTS)
+    named = typed.join(labels, typed["source_file"] == labels["file_name"]) \
+        .withColumn("model_name", F.struct("sample_label", "model_name"))
+    features = stage(model_features(named), fresh_work_path(spark, "features")).withColumn("sample", F.col("model_name.sample_label"))
+    groups = component_groups(features, spanning_links(features, TOLERANCE, within="sample"))
+    return groups.select("group_model.sample_label", F.col("group_model.model_name").alias("group_model"),
+                         F.col("group_members.model_name").alias("group_members"), "group_avg_price",
+                         F.col("top_power_model.model_name").alias("top_power_model"))
+
+
 def largest_similar_groups(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` components with most members, ties by least member name (a top-k report)."""
     features, edges = _component_inputs(spark, folder)
@@ -354,3 +371,21 @@ SIMILAR_MODELS_OPEN_WEIGHTED_SQL = _groups_sql(
     f"UNION ALL SELECT dst, src FROM ({_WEIGHTED_PAIRS})",
     WEIGHTED_FEATURES_SQL, price="listings", top="max_hp",
 )
+
+_SAMPLE_FEATURES = f"""
+SELECT sample_label, m, {S.mean2('hp')} AS hp, {S.mean2('ed')} AS ed, {S.mean2('p')} AS price
+FROM (SELECT sample_label, {S.strip('model_name')} AS m, {S.dec('horsepower')} AS hp, {S.dec('engine_displacement')} AS ed, {S.money('price')} AS p
+      FROM car_listings JOIN ({SAMPLE_LABELS_SQL}) ON source_file = file_name WHERE {S.not_header()} AND {_COMPONENT_WHERE})
+GROUP BY ALL"""
+# Reference SQL: the components report for each sample label.
+SIMILAR_MODELS_PER_SAMPLE_SQL = f"""
+WITH RECURSIVE f AS ({_SAMPLE_FEATURES}),
+e AS (SELECT a.sample_label AS s, a.m AS src, b.m AS dst FROM f a JOIN f b ON a.sample_label = b.sample_label AND a.m != b.m
+      WHERE (abs(a.hp - b.hp) / a.hp <= 0.1 AND abs(a.ed - b.ed) / a.ed <= 0.1)
+         OR (abs(a.hp - b.hp) / b.hp <= 0.1 AND abs(a.ed - b.ed) / b.ed <= 0.1)),
+reach(s, node, other) AS (SELECT s, src, src FROM e UNION SELECT r.s, r.node, e.dst FROM reach r JOIN e ON r.s = e.s AND r.other = e.src),
+g AS (SELECT s, node, min(other) AS component FROM reach GROUP BY ALL)
+SELECT s AS sample_label, component AS group_model, list_sort(list(m)) AS group_members, {_mean_of_means_sql('price')} AS group_avg_price,
+       arg_min(m, (-hp, m)) AS top_power_model
+FROM g JOIN f ON s = sample_label AND node = m GROUP BY 1, 2
+"""

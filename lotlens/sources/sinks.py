@@ -39,6 +39,12 @@ def _list_dirs(spark: SparkSession, base: str, prefix: str) -> list[str]:
     return sorted(n for n in names if n.startswith(prefix + "="))
 
 
+def finished_runs(spark: SparkSession, base: str, prefix: str = "run", table: str | None = None) -> list[str]:
+    """All run folders under ``base``, the newest first; with ``table``, those that finished writing this table."""
+    runs = [f"{base.rstrip('/')}/{name}" for name in reversed(_list_dirs(spark, base, prefix))]
+    return [run for run in runs if table is None or path_exists(spark, f"{run}/{table}/_SUCCESS")]
+
+
 def latest_run(spark: SparkSession, base: str, prefix: str = "run", table: str | None = None) -> str | None:
     """The newest run folder under ``base``, or None when there is none.
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.plans import sql_parts as S
+from lotlens.plans.latest_listings import merge_deliveries
 from lotlens.session import folder_key, work_path
-from lotlens.sources.sinks import new_run, stage
 from lotlens.sources.tables import LISTINGS, listing_file_lines, listing_files, listings
 from lotlens.streaming import incremental, reports
+from lotlens.streaming.incremental import with_delivery_time
 
 
 def listing_source(folder: str) -> str:
@@ -76,10 +77,10 @@ def drop_files_stream_ingest(spark: SparkSession, folder: str, files_per_step: i
 
 
 def listings_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listing's most recent version by its file's delivery time, staged as a table."""
-    out = _out(spark, "listings_latest_version", folder)
-    return stage(incremental.latest_versions(listings(spark, folder), listing_files(spark, folder)),
-                 f"{new_run(out)}/table")
+    """Each listing's most recent version by its file's delivery time; a rerun merges only new files into the table."""
+    rows = listings(spark, folder)
+    table = merge_deliveries(rows, listing_files(spark, folder), _out(spark, "listings_latest_version", folder))
+    return with_delivery_time(rows, listing_files(spark, folder)) if table is None else table
 
 
 _NOT_HEADER = S.not_header()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lotlens.operators.words import approx_top_words
 from lotlens.plans import price_band as B
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -13,6 +14,7 @@ from tests.oracle import assert_same_rows, duck_rows
     (B.price_band_report_unbiased, B.PRICE_BAND_UNBIASED_SQL),
     (B.price_band_report_letters, B.PRICE_BAND_LETTERS_SQL),
     (B.price_band_report_stopworded, B.PRICE_BAND_STOPWORDED_SQL),
+    (B.price_band_per_sample, B.PRICE_BAND_PER_SAMPLE_SQL),
     (B.price_band_text_lines, B.PRICE_BAND_LINES_SQL),
     (B.price_band_word_counts, B.PRICE_BAND_WORD_COUNTS_SQL),
     (B.description_words_nonword, B.DESCRIPTION_WORDS_NONWORD_SQL),
@@ -48,6 +50,19 @@ def test_city_top_words_within_bounds(spark, medium):
             assert words[word] >= tenth - 0.002 * total
 
 
+def test_top_words_of_large_vocabularies(spark):
+    """Made-up groups: one with frequent words among very many rare ones, one with rare words only, one of three words."""
+    rows = spark.range(60_000).selectExpr("'flat' AS g", "concat('w', id) AS text") \
+        .unionByName(spark.range(60_000).selectExpr("'steep' AS g", "concat('w', id, ' top', id % 10, ' top', id % 10) AS text")) \
+        .unionByName(spark.createDataFrame([("few", "a b b"), ("few", "c, b"), ("none", "--")], "g string, text string"))
+    got = {}
+    for r in approx_top_words(rows, "g", text="text").collect():
+        got.setdefault(r["g"], {})[r["word"]] = r["n"]
+    assert got["few"] == {"a": 1, "b": 3, "c": 1} and "none" not in got
+    assert len(got["flat"]) == 10 and all(abs(n - 1) <= 60 for n in got["flat"].values())
+    assert set(got["steep"]) == {f"top{i}" for i in range(10)} and all(abs(n - 12_000) <= 180 for n in got["steep"].values())
+
+
 def test_tokenizers_on_example(spark):
     from pyspark.sql import functions as F
     from lotlens.functions.text import letter_tokens, nonword_tokens, stopworded_tokens

@@ -28,6 +28,7 @@ from tests.oracle import assert_same_rows
     (M.similar_models_open, M.SIMILAR_MODELS_OPEN_SQL),
     (M.similar_models_open_weighted, M.SIMILAR_MODELS_OPEN_WEIGHTED_SQL),
     (M.cheaper_similar_models, M.CHEAPER_SIMILAR_MODELS_SQL),
+    (M.similar_models_per_sample, M.SIMILAR_MODELS_PER_SAMPLE_SQL),
 ])
 @pytest.mark.parametrize("which", ["medium", "odd"])
 def test_matches_reference_sql(spark, request, which, job, sql):
