@@ -7,7 +7,8 @@ its own format: digits stay digits, vowels stay vowels of the same script and
 case, punctuation stays where it is.  A keyed permutation maps this number to
 another of the same format.  So one entity gets the same surrogate everywhere,
 without a table of all entities, two entities never share one, and no entity is
-its own surrogate.  Names are replaced part by part, so a surname stays the same
+its own surrogate.  A surrogate may be the name of somebody else in the text, who then has
+another surrogate too, so they are not mixed up.  Names are replaced part by part, so a surname stays the same
 with and without a first name.  First names move within their gender; other names
 keep their last letter, which often tells it.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import secrets
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -41,6 +43,7 @@ LETTERS = (
     "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûüýÿœ", "çñšžß",
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
+KEY_SETTING = "spark.lotlens.surrogateKey"
 KINDS = ("email", "ip", "card", "phone", "name")
 
 _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
@@ -185,26 +188,6 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
-def _one_to_one(entities: set[str], make: Callable[[str], str]) -> dict[str, str]:
-    """A surrogate for each entity of a text, no two alike.
-
-    One that is itself an entity of the text would mix two up, so the permutation
-    goes on from it until it meets one that is neither in the text nor taken.  If
-    the format has none left, the entities of the text change places.
-    """
-    surrogate = {entity: make(entity) for entity in sorted(entities)}
-    taken = set(surrogate.values()) - entities
-    for entity, new in surrogate.items():
-        if new in entities:
-            for _ in range(2 * len(entities)):
-                new = make(new)
-                if new not in entities and new not in taken:
-                    surrogate[entity] = new
-                    taken.add(new)
-                    break
-    return surrogate
-
-
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and each distinct (kind, entity, surrogate)."""
     spans = find_entities(text)
@@ -213,7 +196,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, s
     for kind in sorted({k for k, _ in entities}):
         own = {e for k, e in entities if k == kind}
         parts = {p for e in own for p in _BETWEEN.split(e)[::2] if len(p) > 1 and p not in PARTICLES} if kind == "name" else own
-        new = _one_to_one(parts, lambda e, make=_MAKE[kind]: make(e, key))
+        new = {p: _MAKE[kind](p, key) for p in parts}
         surrogate |= {(kind, e): "".join(new.get(p, p) for p in _BETWEEN.split(e)) if kind == "name" else new[e] for e in own}
     parts, at = [], 0
     for start, end, kind in spans:
@@ -233,7 +216,13 @@ def with_surrogates(text: Column, key: bytes) -> Column:
     return replaced(text)
 
 
-def document_surrogates(spark: SparkSession, folder: str, key: bytes = b"change this key and keep it secret") -> DataFrame:
-    """Every document's text with surrogates: ``doc_id``, ``text``, ``n_entities``."""
+def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with surrogates: ``doc_id``, ``text``, ``n_entities``.
+
+    The key is the session's setting ``spark.lotlens.surrogateKey``.  Without it each call draws a key that
+    is not kept, so its surrogates agree with each other but not with those of other calls.
+    """
+    secret = spark.conf.get(KEY_SETTING, None)
+    key = hashlib.sha256(secret.encode()).digest() if secret else secrets.token_bytes(32)
     docs = read_table(spark, folder, "documents")
     return docs.select("doc_id", with_surrogates(F.col("text"), key).alias("new")).select("doc_id", "new.*")

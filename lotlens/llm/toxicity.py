@@ -11,7 +11,7 @@ threshold calibrated on them turns the sum into a score.
 from __future__ import annotations
 
 import functools
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from lotlens.llm.chunks import RecentCache
 from lotlens.llm.sampling import hash_remainder, labelled_texts
+from lotlens.session import fresh_work_path
+from lotlens.sources.sinks import stage
 from lotlens.sources.tables import read_table
 
 SAMPLE_PER_LABEL = 3_000
-SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 32_768
 GRAM = 6  # bytes of the sequences that tell which words are typical of toxic text
 TYPICAL_Z = 6.0
@@ -52,14 +53,15 @@ def _grams(word: bytes) -> list[bytes]:
     return [word[i:i + GRAM] for i in range(max(1, len(word) - GRAM + 1))]
 
 
-def _dictionary(words: Counter) -> bytes:
+def _dictionary(words: DataFrame) -> bytes:
     """The commonest words, the commonest last: near matches take the fewest bits."""
+    most = DICTIONARY_BYTES // 2  # words of one byte and a space
     kept, size = [], 0
-    for word, _ in sorted(words.items(), key=lambda x: (-x[1], x[0])):
-        size += len(word) + 1
+    for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect():
+        size += len(row["word"]) + 1
         if size > DICTIONARY_BYTES:
             break
-        kept.append(b" " + word)
+        kept.append(b" " + bytes(row["word"]))
     return b"".join(reversed(kept)) + b" " + _TAIL
 
 
@@ -112,30 +114,53 @@ def _regression(x: np.ndarray, y: np.ndarray, ridge: float = 3.0, rounds: int =
     return w
 
 
-def fit(sample: list[tuple[str, str]], ordinary_share: float = 1.0) -> ToxicityModel | None:
-    """Fit on ("0" or "1", text) pairs; None unless both labels occur.
+def _sample_words(sample: DataFrame) -> DataFrame:
+    """Each distinct word of each sampled text as ``label``, ``text_no``, ``word`` and its ``grams``."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label, text_no, text in zip(batch["label"].to_pylist(), batch["text_no"].to_pylist(), batch["text"], strict=True):
+                own = sorted(windows(text.as_py()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([label] * len(own), pa.string()), pa.array([text_no] * len(own), pa.int64()), pa.array(own, pa.binary()),
+                     pa.array([_grams(w) for w in own], pa.list_(pa.binary()))], ["label", "text_no", "word", "grams"])
+
+    numbered = sample.select("label", "text", F.monotonically_increasing_id().alias("text_no"))
+    return stage(numbered.mapInArrow(words, "label string, text_no long, word binary, grams array<binary>"),
+                 fresh_work_path(sample.sparkSession, "toxicity_words"))
+
+
+def fit(sample: DataFrame, ordinary_share: float = 1.0) -> ToxicityModel | None:
+    """Fit on rows of ``label`` ("0" or "1") and ``text``; None unless both labels occur.
 
     ``ordinary_share`` is the share of all ordinary documents that is in the sample,
     relative to that of toxic ones; the threshold gives the best F1 at their real ratio.
+    The driver gets both dictionaries and one short array of counts for each text.
     """
-    y = np.array([label == "1" for label, _ in sample])
-    if not 0 < y.sum() < len(y):
+    size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    n0, n1 = size.get("0", 0), size.get("1", 0)
+    if not n0 or not n1:
         return None
-    words = [windows(text) for _, text in sample]
-    grams = [Counter(), Counter()]
-    for toxic, each in zip(y.tolist(), words, strict=True):
-        grams[toxic].update({g for w in each for g in _grams(w)})
-    n1, n0 = y.sum(), (~y).sum()
-    typical = {g for g, c in grams[1].items()
-               if c / n1 - grams[0][g] / n0 > TYPICAL_Z * np.sqrt((c + grams[0][g]) / len(y) / n1) and c / n1 > 3 * grams[0][g] / n0}
-    kinds = [Counter(), Counter()]
-    for toxic, each in zip(y.tolist(), words, strict=True):
-        kinds[toxic].update(w for w in each if not toxic or not typical.isdisjoint(_grams(w)))
-    dictionaries = _dictionary(kinds[1]), _dictionary(kinds[0])
-    x = np.log1p(cell_counts([text for _, text in sample], *dictionaries))
+    words = _sample_words(sample)
+    in_texts = [F.count(F.when(F.col("label") == label, 1)).alias(name) for label, name in (("0", "ordinary"), ("1", "toxic"))]
+    grams = words.select("label", "text_no", F.explode("grams").alias("gram")).distinct().groupBy("gram").agg(*in_texts)
+    typical = grams.filter(
+        (F.col("toxic") / n1 - F.col("ordinary") / n0 > TYPICAL_Z * F.sqrt((F.col("toxic") + F.col("ordinary")) / (n0 + n1) / n1))
+        & (F.col("toxic") / n1 > 3 * F.col("ordinary") / n0)).select("gram")
+    toxic = words.filter("label = '1'")
+    typical_words = toxic.select("word", F.explode("grams").alias("gram")).distinct().join(typical, "gram").select("word").distinct()
+    dictionaries = _dictionary(toxic.join(typical_words, "word")), _dictionary(words.filter("label = '0'"))
+
+    @F.arrow_udf("array<int>")
+    def cells(texts: pa.Array) -> pa.Array:
+        found = [cell_counts(texts.slice(at, 1000).to_pylist(), *dictionaries) for at in range(0, len(texts), 1000)]
+        return pa.array([row for part in found for row in part.tolist()], pa.list_(pa.int32()))
+
+    counted = sorted((r["label"], r["cells"]) for r in sample.select("label", cells("text").alias("cells")).collect())
+    y = np.array([label == "1" for label, _ in counted])
+    x = np.log1p(np.array([c for _, c in counted]))
     w = _regression(x, y.astype(float))
     sums = x @ w[:-1] + w[-1]
-    order = np.argsort(-sums)
+    order = np.argsort(-sums, kind="stable")
     hits, false = np.cumsum(y[order]), np.cumsum(~y[order]) / ordinary_share
     best = int(np.argmax(2 * hits / (hits + false + n1)))
     cut = (sums[order[best]] + sums[order[min(best + 1, len(y) - 1)]]) / 2
@@ -166,9 +191,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & (hash_remainder("doc_id", 5) != 0)) \
         .select("doc_id", F.col("toxic").cast("int").cast("string").alias("label"))
     total = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    sample = labelled_texts(docs, known, SAMPLE_PER_LABEL, SAMPLE_CHARS)
-    taken = Counter(label for label, _ in sample)
-    share = taken["0"] * total["1"] / (total["0"] * taken["1"]) if taken["0"] and taken["1"] else 1.0
+    sample = labelled_texts(docs, known, SAMPLE_PER_LABEL)
+    taken = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    share = taken["0"] * total["1"] / (total["0"] * taken["1"]) if len(taken) == 2 else 1.0
     return fit(sample, share)
 
 
