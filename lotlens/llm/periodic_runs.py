@@ -119,7 +119,8 @@ def find_runs(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         scale *= 2
     runs = np.concatenate([np.zeros((0, 3), np.int64), *found])
     runs = runs[np.lexsort((runs[:, 2], runs[:, 1], runs[:, 0]))]
-    repeated = np.concatenate([[False], (runs[1:, :2] == runs[:-1, :2]).all(1)])  # the same run at a multiple of its period
+    repeated = np.zeros(len(runs), bool)
+    repeated[1:] = (runs[1:, :2] == runs[:-1, :2]).all(1)  # the same run at a multiple of its period
     runs = runs[~repeated]
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 

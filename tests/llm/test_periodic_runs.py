@@ -56,3 +56,11 @@ def test_runs_equal_brute_force(spark):
         assert r["found"]["n_words"] == len(words)
         assert r["found"]["collapsed"] == collapsed(words, expected)
     assert df.limit(0).select(periodic_runs(F.col("text"))).count() == 0
+
+
+def test_texts_without_any_run(spark):
+    for texts in ([None], [""], ["a b c d e f g h i j"], ["a b c", None, "d e f g h i j k l m n o p q r s t u v w x y z"]):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+        found = [r["found"] for r in df.select("doc_id", periodic_runs(F.col("text")).alias("found")).orderBy("doc_id").collect()]
+        assert [f["runs"] for f in found] == [[]] * len(texts)
+        assert [f["collapsed"] for f in found] == [t or "" for t in texts]
