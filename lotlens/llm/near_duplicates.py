@@ -39,6 +39,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _ODD = 0x9E3779B97F4A7C15
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _CHUNK = 4096  # shingles that are hashed at once
+_FILTER_BITS = 1 << 26  # 8 MB, however many ids are looked for
 _FEATURES = "id long, n_shingles long, class binary, keys array<long>, signature binary"
 
 
@@ -114,6 +115,19 @@ def _features(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.mapInArrow(features, _FEATURES)
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the given ids and few others, found without a shuffle of their texts.
+
+    A bit is set for the hash of each id; the bits are broadcast in pieces of 4 kB.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS))
+    bits = ids.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("piece", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "piece") \
+        .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _full_sets(docs: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
     """The shingles of the documents with the given ids, written to the shared folder."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +137,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
                 found = [shingles(t, n_words).view(np.int64) for t in some["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([some["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return stage(docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"),
+    return stage(_likely(docs, ids).join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"),
                  fresh_work_path(docs.sparkSession, "shingles"))
 
 
@@ -151,35 +165,46 @@ def _plausible(pairs: DataFrame) -> DataFrame:
     return pairs.filter(plausible("x", "y")).select("a", "b")
 
 
+def _candidates(key: int, side: np.ndarray, component: np.ndarray, size: np.ndarray, signature: np.ndarray,
+                keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of a key, each with those of other components that may be similar enough, the likeliest first.
+
+    Members of different sides are compared, or all if there is one side.  Two that share
+    several keys are compared under the first of them only.
+    """
+    values, counts = np.unique(component, return_counts=True)
+    outside = component != values[counts.argmax()]
+    one_side, place = len(np.unique(side)) == 1, np.arange(len(side))
+    for i in np.flatnonzero(outside):
+        possible = np.flatnonzero(
+            (component != component[i]) & (~outside | (place > i)) & (one_side | (side != side[i]))
+            & (100 * np.minimum(size, size[i]) >= SIMILARITY * np.maximum(size, size[i])))
+        alike = _alike(signature[possible], signature[i])
+        possible, alike = possible[alike >= SIMILARITY / 100 - MARGIN], alike[alike >= SIMILARITY / 100 - MARGIN]
+        first = keys[i][(keys[possible] == keys[i]).argmax(1)] == key
+        if first.any():
+            yield int(i), possible[first][np.argsort(-alike[first], kind="stable")]
+
+
 def _links_across(key: int, side: np.ndarray, ids: np.ndarray, component: np.ndarray, signature: np.ndarray, keys: np.ndarray,
                   sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that join the components of some members of a key: one for each two that any link joins.
 
-    Members of different sides are compared, or all if there is one side.  Two that share
-    several keys are compared under the first of them only.  Pairs are tried from the
-    likeliest on, and no more once their components are joined.
+    Pairs are tried from the likeliest on, and no more once their components are joined.
     """
-    joined = {c: c for c in component.tolist()}
+    joined, links = {c: c for c in component.tolist()}, []
 
     def root(c: int) -> int:
         while joined[c] != c:
             c = joined[c]
         return c
 
-    values, counts = np.unique(component, return_counts=True)
-    size, outside, links = np.array([len(s) for s in sets]), component != values[counts.argmax()], []
+    size = np.array([len(s) for s in sets])
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     codes, own = np.split(codes, np.cumsum(size)[:-1]), np.zeros(len(distinct), bool)
-    one_side, place = len(np.unique(side)) == 1, np.arange(len(ids))
-    for i in np.flatnonzero(outside):
-        possible = np.flatnonzero(
-            (component != component[i]) & (~outside | (place > i)) & (one_side | (side != side[i]))
-            & (100 * np.minimum(size, size[i]) >= SIMILARITY * np.maximum(size, size[i])))
-        alike = _alike(signature[possible], signature[i])
-        possible, alike = possible[alike >= SIMILARITY / 100 - MARGIN], alike[alike >= SIMILARITY / 100 - MARGIN]
-        first = keys[i][(keys[possible] == keys[i]).argmax(1)] == key
+    for i, others in _candidates(key, side, component, size, signature, keys):
         own[codes[i]] = True
-        for k in possible[first][np.argsort(-alike[first], kind="stable")]:
+        for k in others:
             a, b = root(int(component[i])), root(int(component[k]))
             if a != b:
                 shared = np.count_nonzero(own[codes[k]])
@@ -190,34 +215,52 @@ def _links_across(key: int, side: np.ndarray, ids: np.ndarray, component: np.nda
     return links
 
 
+def _compared(table: pa.Table) -> bool:
+    """Whether a group has members to compare: a block of its own, or two."""
+    return table["x"][0] == table["y"][0] or len(table["own"].unique()) > 1
+
+
+def _signed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures and the keys of a group's members, a row for each."""
+    return (np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(table.num_rows, -1),
+            table["keys"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1))
+
+
 def _across(docs: DataFrame, placed: DataFrame, signatures: DataFrame, n_words: int) -> DataFrame:
     """Links (a, b) between members of one key that are in different components.
 
     The members of a key are dealt into blocks of bounded size, and every two blocks
-    are compared in a group of their own, so no task holds a whole key.
+    are compared in a group of their own, so no task holds a whole key.  Signatures are
+    compared first; full sets go only where one has a likely partner.
     """
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int")
     split = parts.groupBy("key").agg(blocks.alias("blocks"), F.count("*").alias("components")).filter("components > 1")
-    dealt = stage(placed.join(split, "key"), fresh_work_path(docs.sparkSession, "split_keys"))
-    full = _full_sets(docs, dealt.select("id").distinct(), n_words).join(signatures, "id")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     # A block meets itself only where x = y.
-    grouped = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "component") \
-        .join(full, "id")
+    grouped = placed.join(split, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "component")
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        needed = np.zeros(table.num_rows, bool)
+        if _compared(table):
+            side, component, size = (table[c].to_numpy() for c in ("own", "component", "n_shingles"))
+            for i, others in _candidates(table["key"][0].as_py(), side, component, size, *_signed(table)):
+                needed[i] = needed[others] = True
+        yield from table.select(columns).filter(pa.array(needed)).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        links, side = [], table["own"].to_numpy()
-        if table["x"][0] == table["y"][0] or len(np.unique(side)) > 1:
-            signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-            keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-            links = _links_across(table["key"][0].as_py(), side, table["id"].to_numpy(), table["component"].to_numpy(),
-                                  signature, keys, [s.values.to_numpy() for s in table["shingles"]])
+        links = _links_across(table["key"][0].as_py(), *(table[c].to_numpy() for c in ("own", "id", "component")), *_signed(table),
+                              [s.values.to_numpy() for s in table["shingles"]]) if _compared(table) else []
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return grouped.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+    columns = grouped.columns
+    members = stage(grouped.join(signatures, "id").groupBy("key", "x", "y").applyInArrow(likely, grouped.schema),
+                    fresh_work_path(docs.sparkSession, "likely_members"))
+    full = _full_sets(docs, members.select("id").distinct(), n_words).join(signatures, "id")
+    return members.join(full, "id").groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -245,13 +288,14 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS) -> Data
     centre = weighed.groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
     pairs = met.select("key", "id").join(centre, "key").filter("id != centre") \
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    signatures = stage(first.select("id", "signature", "keys").join(weight, "id", "left_semi"), f"{work}/signatures")
+    signatures = stage(first.select("id", "n_shingles", "signature", "keys").join(weight, "id", "left_semi"), f"{work}/signatures")
     signed = pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a") \
         .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
     links = stage(_confirmed(docs, stage(_plausible(signed), f"{work}/pairs"), n_words), f"{work}/links")
     component = _components(links)
 
-    placed = met.select("key", "id").join(component, "id", "left") \
+    # Where only two met, one was the centre, so they have been compared already.
+    placed = met.filter("n > 2").select("key", "id").join(component, "id", "left") \
         .select("key", "id", F.coalesce("component", "id").alias("component"))
     across = stage(_across(docs, placed, signatures, n_words), f"{work}/across")
     if not across.isEmpty():

@@ -46,6 +46,28 @@ def test_blocks_of_a_key_join_all_that_links_join():
     assert links(8) == []
 
 
+def test_two_that_were_compared_are_not_fetched_again(spark, monkeypatch):
+    texts = []
+    for pair in range(20):  # two thirds of the word pairs are shared: enough to meet, too few for a link
+        words = [f"p{pair}w{i}" for i in range(100)]
+        texts += [" ".join(words), " ".join(words[:80] + [f"x{w}" for w in words[80:]])]
+    fetched, full_sets = [], near_duplicates._full_sets
+
+    def noted(docs, ids, n_words):
+        fetched.append(ids.count())
+        return full_sets(docs, ids, n_words)
+    monkeypatch.setattr(near_duplicates, "_full_sets", noted)
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()
+    assert len(groups) == len(texts) and all(r["kept"] for r in groups)
+    assert fetched[1:] == [0]
+
+
+def test_texts_are_filtered_by_id_before_they_are_shuffled(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id", "string(id) as text").unionByName(spark.sql("select bigint(null) as id, 'none' as text"))
+    found = [r["id"] for r in near_duplicates._likely(docs, spark.range(-5000, 5000, 50)).collect()]
+    assert set(range(-5000, 5000, 50)) <= set(found) and len(found) < 250
+
+
 @pytest.mark.parametrize("n_words", [2, 5])
 def test_groups_equal_all_pairs(spark, n_words):
     rng = random.Random(8)
