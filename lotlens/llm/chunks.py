@@ -15,12 +15,17 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-# A space at either end of the text or beside other white space, where cutting would change pre-tokens.
-_UNSAFE_SPACE = re.compile(r"\s | \s|\A | \Z")
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c != " "]
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LONGEST_CACHED = 64
 
 
+def _has_unsafe_space(text: str) -> bool:
+    """Whether a space is at either end or beside other white space, where cutting would change pre-tokens."""
+    return text[0] == " " or text[-1] == " " or "  " in text or any(
+        f" {c}" in text or f"{c} " in text for c in _OTHER_SPACES if c in text)
+
+
 class RecentCache:
     """A dict of bounded size: entries unused for a whole generation are dropped."""
 
@@ -61,7 +66,7 @@ class PieceEncoder:
         keys = [self._keys(t) if t else [] for t in texts]
         found = [list(map(known, each)) for each in keys]
         unknown = {k for each, ids in zip(keys, found) if None in ids for k, i in zip(each, ids) if i is None}
-        new = self._encoded(unknown)
+        new = self._encoded(unknown) if unknown else {}
         out = [b"".join([new[k] if i is None else i for k, i in zip(each, ids)] if None in ids else ids)
                for each, ids in zip(keys, found)]
         self.cache.turn()
@@ -69,16 +74,21 @@ class PieceEncoder:
 
     def _encoded(self, keys: set) -> dict:
         """The ids of keys that the young generation lacks; short ones are added to it."""
-        long = {k for k in keys if len(k) > _LONGEST_CACHED or isinstance(k, tuple) and len(k[0]) > _LONGEST_CACHED}
-        missing = [*self.cache.find(keys - long), *long]
-        new = dict(zip(missing, self.encode([k[0] if isinstance(k, tuple) else " " + k for k in missing]), strict=True))
-        self.cache.young.update((k, ids) for k, ids in new.items() if k not in long)
-        return {k: self.cache.young[k] for k in keys - long} | {k: new[k] for k in long}
+        missing = list(self.cache.find(keys))
+        out = {k: self.cache.young[k] for k in keys.difference(missing)}
+        pieces = [k[0] if type(k) is tuple else " " + k for k in missing]
+        new = dict(zip(missing, self.encode(pieces), strict=True))
+        out.update(new)
+        for key, piece in zip(missing, pieces):
+            if len(piece) > _LONGEST_CACHED:
+                del new[key]
+        self.cache.young.update(new)
+        return out
 
     @staticmethod
     def _keys(text: str) -> list:
         """The pieces without the space before them; the first, which has none, in a tuple."""
-        pieces: list = _SAFE_SPACE.split(text) if _UNSAFE_SPACE.search(text) else text.split(" ")
+        pieces: list = _SAFE_SPACE.split(text) if _has_unsafe_space(text) else text.split(" ")
         pieces[0] = (pieces[0],)
         return pieces
 
