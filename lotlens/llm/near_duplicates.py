@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.operators.graph import connected_components
@@ -128,6 +128,14 @@ def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
         .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns)
 
 
+def _wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the given distinct ids; the texts of nearly all others stay out of the shuffle.
+
+    An inner join, because Spark moves a semi-join below the filter, where it shuffles every text.
+    """
+    return _likely(docs, ids).join(ids, "id")
+
+
 def _full_sets(docs: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
     """The shingles of the documents with the given ids, written to the shared folder."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +145,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
                 found = [shingles(t, n_words).view(np.int64) for t in some["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([some["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return stage(_likely(docs, ids).join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"),
+    return stage(_wanted(docs, ids).mapInArrow(sets, "id long, shingles array<long>"),
                  fresh_work_path(docs.sparkSession, "shingles"))
 
 
@@ -278,17 +286,18 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS) -> Data
     features = stage(_features(docs, n_words), f"{work}/features")
     classes = features.filter("n_shingles > 0 and id is not null").groupBy("class").agg(F.min("id").alias("representative"))
     members = stage(features.select("id", "n_shingles", "class").join(classes, "class", "left"), f"{work}/members")
-    first = features.join(classes.withColumnRenamed("representative", "id"), ["class", "id"], "left_semi").dropDuplicates(["id"])
+    first = members.filter("id = representative").groupBy("id").agg(F.min("class").alias("class"))
 
-    keyed = first.select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    met = stage(keyed.join(shared, "key"), f"{work}/met")
+    keyed = features.select("id", "class", "keys").join(first, ["id", "class"], "left_semi").dropDuplicates(["id", "class"]) \
+        .select("id", F.explode("keys").alias("key"))
+    met = stage(keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1"), f"{work}/met")
     weight = met.groupBy("id").agg(F.sum("n").alias("weight"))
     weighed = met.select("key", "id").join(weight, "id")
     centre = weighed.groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
     pairs = met.select("key", "id").join(centre, "key").filter("id != centre") \
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    signatures = stage(first.select("id", "n_shingles", "signature", "keys").join(weight, "id", "left_semi"), f"{work}/signatures")
+    signatures = stage(_likely(features, weight).join(first.join(weight.select("id"), "id"), ["id", "class"]).dropDuplicates(["id", "class"])
+                       .select("id", "n_shingles", "signature", "keys"), f"{work}/signatures")
     signed = pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a") \
         .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
     links = stage(_confirmed(docs, stage(_plausible(signed), f"{work}/pairs"), n_words), f"{work}/links")

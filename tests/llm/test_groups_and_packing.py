@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from lotlens.llm import byte_bpe, near_duplicates, packing
 from tests.llm.test_text_operators import ODD_TEXTS, documents
@@ -68,6 +69,21 @@ def test_texts_are_filtered_by_id_before_they_are_shuffled(spark):
     assert set(range(-5000, 5000, 50)) <= set(found) and len(found) < 250
 
 
+def test_only_wanted_texts_are_shuffled(spark, monkeypatch):
+    planned, stage = [], near_duplicates.stage
+
+    def noted(frame, path):
+        planned.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return stage(frame, path)
+
+    monkeypatch.setattr(near_duplicates, "stage", noted)
+    docs = spark.range(40).select("id", F.concat_ws(" ", F.lit("text"), "id").alias("text"))
+    wanted = spark.range(0, 60, 7)
+    assert sorted(r["id"] for r in near_duplicates._full_sets(docs, wanted, 2).collect()) == list(range(0, 40, 7))
+    outer, inner = (line for line in planned[0].splitlines() if "Join " in line)
+    assert "broadcast" in inner and "broadcast" not in outer  # the filter comes first
+
+
 @pytest.mark.parametrize("n_words", [2, 5])
 def test_groups_equal_all_pairs(spark, n_words):
     rng = random.Random(8)
